@@ -1,0 +1,19 @@
+"""Independent SQL statements of what the datasets return, used as test oracles.
+
+Each ``<dataset>.sql`` file states one dataset in plain SQL (DuckDB dialect)
+over the seven tables registered as views under their names, with the
+default as-of date 2024-06-15. The Spark jobs do not use them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of dataset name to its SQL text."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
