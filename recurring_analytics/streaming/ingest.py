@@ -35,7 +35,12 @@ LEDGER_SCHEMA = T.StructType(
 def _next_id(spark: SparkSession, ledger_dir: str, batch_id: int) -> int:
     if not path_exists(spark, ledger_dir):
         return 1
-    done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir).where(F.col("batch_id") < batch_id)
+    done = (
+        spark.read.option("recursiveFileLookup", "true")
+        .schema(LEDGER_SCHEMA)
+        .parquet(ledger_dir)
+        .where(F.col("batch_id") < batch_id)
+    )
     last = done.orderBy(F.desc("batch_id")).select((F.col("first_id") + F.col("rows")).alias("n")).first()
     return int(last["n"]) if last else 1
 
