@@ -36,22 +36,29 @@ def usage_histogram(totals: DataFrame, bins: int = BINS) -> DataFrame:
     maximum. A constant sample is widened by 0.5 on each side.
     """
     values = totals.select(F.col("usage_count").alias("v"))
-    stats = _stats(values).where(F.col("n") > 0)
     lo0, hi0 = F.col("lo"), F.col("hi")
-    bounds = stats.select(
-        F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
-        F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
-    ).select("lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w"))
-    lo = bounds.select("lo").scalar()
-    w = bounds.select("w").scalar()
-    counts = values.select(
-        F.least(F.floor((F.col("v").cast("double") - lo) / w) + 1, F.lit(bins))
-        .cast("int")
-        .alias("bin")
-    ).groupBy("bin").agg(F.count(F.lit(1)).alias("customer_count"))
-    grid = bounds.select(
-        "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
-    ).select(
+    bounds = (
+        _stats(values)
+        .where(F.col("n") > 0)
+        .select(
+            F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
+            F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
+        )
+        .select("lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w"))
+    )
+    # One scalar subquery for both bounds, bound to a column once.
+    edges = bounds.select(F.struct("lo", "w")).scalar()
+    counts = (
+        values.withColumn("_e", edges)
+        .select(
+            F.least(F.floor((F.col("v").cast("double") - F.col("_e.lo")) / F.col("_e.w")) + 1, F.lit(bins))
+            .cast("int")
+            .alias("bin")
+        )
+        .groupBy("bin")
+        .agg(F.count(F.lit(1)).alias("customer_count"))
+    )
+    grid = bounds.select("lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).select(
         "bin",
         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower_edge"),
         (F.col("lo") + F.col("bin") * F.col("w")).alias("upper_edge"),
@@ -71,29 +78,36 @@ def usage_density(totals: DataFrame, points: int = POINTS, bins: int = BINS) ->
     density to overlay a ``bins``-bin histogram. Empty when n < 2 or s = 0.
     """
     values = totals.select(F.col("usage_count").cast("double").alias("v"))
-    stats = _stats(values).where((F.col("n") >= 2) & (F.col("s") > 0))
-    params = stats.select(
-        "n", "lo", "hi", (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h")
+    params = (
+        _stats(values)
+        .where((F.col("n") >= 2) & (F.col("s") > 0))
+        .select(
+            F.struct(
+                F.col("n").cast("double").alias("n"),
+                "lo",
+                "hi",
+                (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"),
+            )
+        )
+        .scalar()
     )
-    n = params.select("n").scalar()
-    lo = params.select("lo").scalar()
-    hi = params.select("hi").scalar()
-    h = params.select("h").scalar()
     weighted = values.groupBy("v").agg(F.count(F.lit(1)).alias("weight"))
-    step = (hi - lo) / F.lit(float(points - 1))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    per_value = weighted.where(h.isNotNull()).select(
-        "v", "weight", F.posexplode(grid).alias("point", "_i")
-    ).drop("_i")
-    x = lo + F.col("point") * step
-    kernel = F.col("weight") * F.exp(-F.pow(x - F.col("v"), 2) / (F.pow(h, 2) * 2.0))
-    sums = per_value.groupBy("point").agg(F.sum(kernel).alias("k"))
-    density = F.col("k") / (n * h * F.lit(math.sqrt(2.0 * math.pi)))
+    p = F.col("_p")
+    step = (p.hi - p.lo) / F.lit(float(points - 1))
+    per_value = (
+        weighted.withColumn("_p", params)
+        .where(p.isNotNull())
+        .select("v", "weight", "_p", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i"))
+    )
+    x = p.lo + F.col("point") * step
+    kernel = F.col("weight") * F.exp(-F.pow(x - F.col("v"), 2) / (F.pow(p.h, 2) * 2.0))
+    sums = per_value.groupBy("point", "_p").agg(F.sum(kernel).alias("k"))
+    density = F.col("k") / (p.n * p.h * F.lit(math.sqrt(2.0 * math.pi)))
     return sums.select(
         F.col("point").cast("int").alias("point"),
         x.alias("x"),
         density.alias("density"),
-        (density * n * (hi - lo) / F.lit(float(bins))).alias("scaled_count"),
+        (density * p.n * (p.hi - p.lo) / F.lit(float(bins))).alias("scaled_count"),
     )
 
 

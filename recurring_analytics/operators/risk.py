@@ -7,24 +7,26 @@ once per subscription and both months are joined, so a customer with k
 subscriptions gets up to k*k rows per active subscription. The distinct
 variant gives one row per active subscription.
 
-Scale notes: the fan-out is never produced by joining repeated rows.
-Usage is reduced to one value per customer and month, the multiplicity
-(number of repeated copies) is computed from subscription counts, and the
-copies are generated by ``explode`` at the end, so every join carries at most
-one row per customer. The latest month is a scalar subquery.
+Scale notes: the fan-out is never produced by joining repeated rows. Usage
+events are aggregated once to one value per customer and month, then to one
+row per customer holding the latest and previous month's actions; the
+multiplicity (number of repeated copies) comes from subscription counts and
+the copies are generated by ``explode`` at the end, so every join carries at
+most one row per customer. The latest month is a scalar subquery; it reads
+only the customer and date columns of the events. Support tickets never
+change which usage months exist, so they are not read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurring_analytics import DEFAULT_AS_OF
-from recurring_analytics.functions.dates import first_of_month, to_date_value
+from recurring_analytics.functions.dates import first_of_month, month_start, to_date_value
 from recurring_analytics.functions.rules import risk_level
-from recurring_analytics.operators.usage import _usage_with_tickets, usage_signals_per_customer
 
 FEATURE_COLUMNS = ("customer_id", "plan_id", "tenure_days", "current_usage", "previous_usage")
 
@@ -38,16 +40,41 @@ def _active(subscriptions: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def _usage_at(per_customer: DataFrame, month: F.Column, alias: str) -> DataFrame:
-    return per_customer.where(F.col("month_date") == month).select(
-        "customer_id", F.col("total_feature_actions").alias(alias)
+def _monthly_actions(usage_events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Summed actions (NULL sums as 0) per month of customers holding a subscription."""
+    holders = subscriptions.where(F.col("customer_id").isNotNull()).select("customer_id")
+    return (
+        usage_events.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("event_date").alias("month_date"))
+        .agg(F.coalesce(F.sum("usage_count"), F.lit(0)).cast("long").alias("actions"))
+        .join(holders, "customer_id", "left_semi")
+    )
+
+
+def _usage_around(monthly: DataFrame, latest: Column) -> DataFrame:
+    """Per customer: actions in the ``latest`` month and in the month before,
+    with flags telling whether the customer had usage in each.
+
+    Conditional aggregates over the monthly table replace two filtered joins,
+    which would each re-scan the events with a different filter.
+    """
+    month = F.col("month_date")
+    # Bind the subquery once; every further use reads the column.
+    bound = monthly.withColumn("_latest", latest)
+    is_latest = F.coalesce(month == F.col("_latest"), F.lit(False))
+    is_previous = F.coalesce(month == F.add_months(F.col("_latest"), -1), F.lit(False))
+    return bound.groupBy("customer_id").agg(
+        F.max(F.when(is_latest, F.col("actions"))).alias("current_usage"),
+        F.max(F.when(is_previous, F.col("actions"))).alias("previous_usage"),
+        F.max(is_latest).alias("has_current"),
+        F.max(is_previous).alias("has_previous"),
     )
 
 
 def risk_features(
     subscriptions: DataFrame,
     usage_events: DataFrame,
-    support_tickets: DataFrame,
+    support_tickets: DataFrame | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Tenure and latest two months of usage for every 'Active' subscription.
@@ -55,6 +82,8 @@ def risk_features(
     ``latest`` is the greatest month in the usage signals over all customers
     (even a partial or future month); ``previous`` is one month earlier.
     Output multiplicity follows the repeated usage signals (see module notes).
+    ``support_tickets`` is accepted for symmetry with the usage signals and
+    not read.
     """
     as_of_d = to_date_value(as_of)
     holders = (
@@ -62,20 +91,18 @@ def risk_features(
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    # Usage signals exist only for customers holding a subscription.
-    monthly = _usage_with_tickets(usage_events, support_tickets).join(holders, "customer_id")
+    monthly = _monthly_actions(usage_events, subscriptions)
     latest = monthly.agg(F.max("month_date")).scalar()
-    previous = F.add_months(latest, -1)
-    current = _usage_at(monthly, latest, "current_usage").withColumn("has_current", F.lit(True))
-    prior = _usage_at(monthly, previous, "previous_usage").withColumn("has_previous", F.lit(True))
+    around = _usage_around(monthly, latest)
     rows = (
         _active(subscriptions, as_of_d)
         .join(holders, "customer_id", "left")
-        .join(current, "customer_id", "left")
-        .join(prior, "customer_id", "left")
+        .join(around, "customer_id", "left")
     )
-    copies_cur = F.when(F.col("has_current"), F.col("k")).otherwise(F.lit(1))
-    copies_prev = F.when(F.col("has_previous"), F.col("k")).otherwise(F.lit(1))
+    # Each usage month appears once per subscription of the customer, and
+    # joining both months multiplies the copies.
+    copies_cur = F.when(F.coalesce("has_current", F.lit(False)), F.col("k")).otherwise(F.lit(1))
+    copies_prev = F.when(F.coalesce("has_previous", F.lit(False)), F.col("k")).otherwise(F.lit(1))
     copies = (copies_cur * copies_prev).cast("int")
     return rows.select(
         "customer_id",
@@ -99,7 +126,7 @@ def score(features: DataFrame, **thresholds) -> DataFrame:
 def risk_segments(
     subscriptions: DataFrame,
     usage_events: DataFrame,
-    support_tickets: DataFrame,
+    support_tickets: DataFrame | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
     **thresholds,
 ) -> DataFrame:
@@ -112,7 +139,7 @@ def risk_segments(
 def risk_segments_distinct(
     subscriptions: DataFrame,
     usage_events: DataFrame,
-    support_tickets: DataFrame,
+    support_tickets: DataFrame | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
     **thresholds,
 ) -> DataFrame:
@@ -122,14 +149,11 @@ def risk_segments_distinct(
     with clock-skewed future dates cannot move it.
     """
     as_of_d = to_date_value(as_of)
-    per_customer = usage_signals_per_customer(usage_events, support_tickets, subscriptions)
     bound = F.lit(first_of_month(as_of_d))
-    latest = per_customer.where(F.col("month_date") <= bound).agg(F.max("month_date")).scalar()
-    current = _usage_at(per_customer, latest, "current_usage")
-    prior = _usage_at(per_customer, F.add_months(latest, -1), "previous_usage")
-    rows = _active(subscriptions, as_of_d).join(current, "customer_id", "left").join(
-        prior, "customer_id", "left"
-    )
+    monthly = _monthly_actions(usage_events, subscriptions)
+    latest = monthly.where(F.col("month_date") <= bound).agg(F.max("month_date")).scalar()
+    around = _usage_around(monthly, latest)
+    rows = _active(subscriptions, as_of_d).join(around, "customer_id", "left")
     features = rows.select(
         "subscription_id",
         "customer_id",
