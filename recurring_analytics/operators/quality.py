@@ -8,13 +8,14 @@ and documented code lists. Comparisons are exact: case and spaces count.
 Scale notes: per-table checks are one aggregate pass per table. A foreign
 key check is a left-anti join against the parent's distinct keys; adaptive
 execution broadcasts small parents and splits skewed child keys. The
-row-level quarantine marks repeated keys with a keyed window count (one
-shuffle) instead of a self-join.
+row-level quarantine marks repeated keys by joining back the keys whose
+partial count exceeds one, rather than a window over each key, which would
+put every copy of a hot key into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,11 +95,19 @@ def quarantine_bad_rows(tables) -> dict[str, tuple[DataFrame, DataFrame]]:
         work = df
         if pk:
             key = F.col(pk)
-            work = work.withColumn(
-                "_key_rows", F.when(key.isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(pk)))
+            # Keys seen more than once, from a partial (map-side) count: a key
+            # whose copies fill a third of the table still shuffles one row per
+            # task, and the join back lets adaptive execution split it.
+            repeated = (
+                df.where(key.isNotNull())
+                .groupBy(pk)
+                .agg(F.count(F.lit(1)).alias("_key_rows"))
+                .where(F.col("_key_rows") > 1)
+                .select(pk, F.lit(True).alias("_repeated"))
             )
+            work = work.join(repeated, pk, "left")
             flags.append((f"pk_null:{pk}", key.isNull()))
-            flags.append((f"pk_duplicate:{pk}", F.coalesce(F.col("_key_rows") > 1, F.lit(False))))
+            flags.append((f"pk_duplicate:{pk}", F.coalesce(F.col("_repeated"), F.lit(False))))
         for i, (column, parent, key_col) in enumerate(fk_by_child.get(name, [])):
             marker = f"_parent_{i}"
             parent_keys = (

@@ -87,3 +87,33 @@ def test_risk_export_round_trip_keeps_nulls(spark, data_dir, tmp_path):
     # Running again replaces the export instead of adding to it.
     risk_job.run_risk_segmentation(spark, tables_dir, export, dt.date(2024, 6, 15))
     assert risk_job.read_risk_export(spark, export).count() == expected.count()
+
+
+def test_quarantine_clean_tables_hold_rows_passing_every_check(spark, data_dir, tmp_path):
+    from recurring_analytics.plans import quality_job
+    from tests.compare import duckdb_rows
+
+    tables_dir = f"{data_dir}/odd"
+    out = str(tmp_path / "quality")
+    quarantine = quality_job.quarantine_bad_rows(spark, tables_dir, out)
+    assert quarantine.count() > 0
+    _, expected = duckdb_rows(
+        tables_dir,
+        """
+        SELECT COUNT(*) FROM subscriptions s
+        WHERE s.subscription_id IS NOT NULL
+          AND s.subscription_id NOT IN (
+              SELECT subscription_id FROM subscriptions WHERE subscription_id IS NOT NULL
+              GROUP BY subscription_id HAVING COUNT(*) > 1)
+          AND (s.customer_id IS NULL OR s.customer_id IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL))
+          AND (s.plan_id IS NULL OR s.plan_id IN (SELECT plan_id FROM subscription_plans WHERE plan_id IS NOT NULL))
+          AND s.start_date IS NOT NULL
+        """,
+    )
+    assert spark.read.parquet(f"{out}/clean/subscriptions").count() == expected[0][0]
+    _, events = duckdb_rows(
+        tables_dir,
+        "SELECT COUNT(*) FROM usage_events WHERE customer_id IS NULL "
+        "OR customer_id IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)",
+    )
+    assert spark.read.parquet(f"{out}/clean/usage_events").count() == events[0][0]
