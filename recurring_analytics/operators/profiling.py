@@ -93,13 +93,12 @@ def usage_density(totals: DataFrame, points: int = POINTS, bins: int = BINS) ->
     )
     weighted = values.groupBy("v").agg(F.count(F.lit(1)).alias("weight"))
     p = F.col("_p")
-    step = (p.hi - p.lo) / F.lit(float(points - 1))
     per_value = (
         weighted.withColumn("_p", params)
         .where(p.isNotNull())
         .select("v", "weight", "_p", F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i"))
     )
-    x = p.lo + F.col("point") * step
+    x = p.lo + F.col("point") * (p.hi - p.lo) / F.lit(float(points - 1))
     kernel = F.col("weight") * F.exp(-F.pow(x - F.col("v"), 2) / (F.pow(p.h, 2) * 2.0))
     sums = per_value.groupBy("point", "_p").agg(F.sum(kernel).alias("k"))
     density = F.col("k") / (p.n * p.h * F.lit(math.sqrt(2.0 * math.pi)))
