@@ -120,7 +120,7 @@ def churn_metrics(
             F.col("total_customers"),
         ).alias("churn_rate_pct"),
         "lost_revenue",
-    )
+    ).orderBy("month_date")
 
 
 def churn_reason_counts(subscriptions: DataFrame) -> DataFrame:

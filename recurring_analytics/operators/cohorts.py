@@ -84,7 +84,7 @@ def cohort_retention(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame
         exact_percent(F.col("active_customers"), F.col("initial_customers")).alias(
             "retention_rate_pct"
         ),
-    )
+    ).orderBy("cohort_month", "month_index")
 
 
 def cohort_retention_approx(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -128,11 +128,13 @@ def _bridge_from_parts(parts: DataFrame) -> DataFrame:
     )
     # One row per calendar month: a single ordered window is cheap here.
     running = Window.orderBy("month_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The running window already holds every month in one ordered partition,
+    # so this sort adds no exchange.
     return monthly.select(
         "month_date",
         *cols,
         F.sum("net_new_mrr").over(running).cast("decimal(38,2)").alias("total_mrr"),
-    )
+    ).orderBy("month_date")
 
 
 def _revenue_parts(invoices: DataFrame, subscriptions: DataFrame, as_of) -> DataFrame:

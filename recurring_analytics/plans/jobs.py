@@ -231,17 +231,17 @@ def usage_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_features(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return risk.risk_features(t.subscriptions, t.usage_events, t.support_tickets, as_of)
+    return risk.risk_features(t.subscriptions, t.usage_events, as_of=as_of)
 
 
 def risk_segments(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return risk.risk_segments(t.subscriptions, t.usage_events, t.support_tickets, as_of)
+    return risk.risk_segments(t.subscriptions, t.usage_events, as_of=as_of)
 
 
 def risk_segments_distinct(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return risk.risk_segments_distinct(t.subscriptions, t.usage_events, t.support_tickets, as_of)
+    return risk.risk_segments_distinct(t.subscriptions, t.usage_events, as_of=as_of)
 
 
 def risk_distribution(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -44,13 +44,25 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A declared table with no rows, as a table looks before its first load."""
+    return spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read one warehouse table projected to its declared schema.
 
     ``usage_events`` keeps ``event_id`` when the stored table has it (a
-    loaded warehouse) and otherwise has the raw export's four columns.
+    loaded warehouse) and otherwise has the raw export's four columns. With
+    ``missing_ok`` an absent table reads as an empty table.
     """
-    df = spark.read.parquet(table_path(spark, tables_dir, name))
+    try:
+        path = table_path(spark, tables_dir, name)
+    except FileNotFoundError:
+        if missing_ok:
+            return empty_table(spark, name)
+        raise
+    df = spark.read.parquet(path)
     if name == "usage_events":
         schema = schemas.USAGE_EVENTS if "event_id" in df.columns else schemas.USAGE_EVENTS_RAW
     else:
@@ -61,16 +73,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class Tables:
     """Lazily read warehouse tables of one folder, each read once per instance."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, missing_ok: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.missing_ok = missing_ok
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name)
+            self._cache[name] = read_table(self.spark, self.tables_dir, name, self.missing_ok)
         return self._cache[name]
 
 
