@@ -30,6 +30,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside folder ``path`` (empty if absent)."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Location of table ``name`` in ``tables_dir``."""
     base = tables_dir.rstrip("/")

@@ -4,7 +4,8 @@ Every micro-batch is numbered after the rows of all earlier batches and
 written to its own folder ``batch_<id>`` of the target, replacing any
 partial output of an earlier attempt of the same batch. A small ledger
 (``_ids/batch_<id>``: batch, first id, rows) records each finished batch;
-the next batch starts after the latest ledger entry below its own id. A
+the next batch starts after the newest ledger entry below its own id, found
+by listing the ledger folder and reading that one entry. A
 batch replayed after a restart reads the same input, the same ledger
 entries and therefore writes the same rows with the same ids: no row is
 lost, duplicated or renumbered and ids stay gap-free. Numbering inside a
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recurring_analytics import schemas
 from recurring_analytics.operators.identifiers import number_rows
-from recurring_analytics.sources.warehouse import path_exists, work_area
+from recurring_analytics.sources.warehouse import child_names, path_exists, work_area
 from recurring_analytics.streaming.sources import stream_table
 
 LEDGER_SCHEMA = T.StructType(
@@ -33,16 +34,20 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def _next_id(spark: SparkSession, ledger_dir: str, batch_id: int) -> int:
-    if not path_exists(spark, ledger_dir):
-        return 1
-    done = (
-        spark.read.option("recursiveFileLookup", "true")
-        .schema(LEDGER_SCHEMA)
-        .parquet(ledger_dir)
-        .where(F.col("batch_id") < batch_id)
+    """First id of ``batch_id``: one past the newest finished batch before it.
+
+    Ledger entries are named by zero-padded batch id, so a listing finds the
+    newest earlier entry and only that one is read.
+    """
+    earlier = sorted(
+        name
+        for name in child_names(spark, ledger_dir)
+        if name.startswith("batch_") and int(name[len("batch_"):]) < batch_id
     )
-    last = done.orderBy(F.desc("batch_id")).select((F.col("first_id") + F.col("rows")).alias("n")).first()
-    return int(last["n"]) if last else 1
+    if not earlier:
+        return 1
+    entry = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_dir}/{earlier[-1]}").first()
+    return int(entry["first_id"] + entry["rows"])
 
 
 def _append_batch(target_dir: str):
