@@ -143,4 +143,4 @@ def cohort_matrix(retention: DataFrame, max_index: int | None = None) -> DataFra
     pivoted = (grouped.pivot("month_index", values) if values else grouped.pivot("month_index")).agg(
         F.max("retention_rate_pct")
     )
-    return pivoted
+    return pivoted.orderBy("cohort_month")
