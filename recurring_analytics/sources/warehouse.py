@@ -11,8 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recurring_analytics import schemas
 
@@ -47,22 +45,25 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     raise FileNotFoundError(f"table {name!r} not found in {tables_dir}")
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns by name, cast to the declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A declared table with no rows, as a table looks before its first load."""
     return spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """Read one warehouse table projected to its declared schema.
-
-    ``usage_events`` keeps ``event_id`` when the stored table has it (a
-    loaded warehouse) and otherwise has the raw export's four columns. With
-    ``missing_ok`` an absent table reads as an empty table.
+def read_table(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    missing_ok: bool = False,
+    with_ids: bool = False,
+) -> DataFrame:
+    """Read one warehouse table with its declared schema.
+
+    The schema is given to the reader, so no job runs to infer it and only
+    the declared columns are read. ``usage_events`` is read with the raw
+    export's four columns; pass ``with_ids`` to read a loaded table's
+    ``event_id`` too. With ``missing_ok`` an absent table reads as an empty
+    table.
     """
     try:
         path = table_path(spark, tables_dir, name)
@@ -70,12 +71,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, missing_ok: bool
         if missing_ok:
             return empty_table(spark, name)
         raise
-    df = spark.read.parquet(path)
-    if name == "usage_events":
-        schema = schemas.USAGE_EVENTS if "event_id" in df.columns else schemas.USAGE_EVENTS_RAW
-    else:
-        schema = schemas.RAW_SCHEMAS[name]
-    return conform(df, schema)
+    schema = schemas.RAW_SCHEMAS[name]
+    if name == "usage_events" and with_ids:
+        schema = schemas.USAGE_EVENTS
+    return spark.read.schema(schema).parquet(path)
 
 
 class Tables:
