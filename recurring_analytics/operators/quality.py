@@ -6,8 +6,9 @@ checked as Spark jobs: primary keys (NULL and repeated), foreign keys
 and documented code lists. Comparisons are exact: case and spaces count.
 
 Scale notes: per-table checks are one aggregate pass per table. A foreign
-key check is a left-anti join against the parent's distinct keys; adaptive
-execution broadcasts small parents and splits skewed child keys. The
+key check first reduces the child to one row per referenced key (a partial,
+map-side count), then anti-joins those keys with the parent's distinct keys,
+so a key held by a third of the rows costs one row per task. The
 row-level quarantine marks repeated keys by joining back the keys whose
 partial count exceeds one, rather than a window over each key, which would
 put every copy of a hot key into one task.
@@ -48,10 +49,19 @@ def _table_checks(name: str, df: DataFrame) -> DataFrame:
     return df.agg(F.array(*rows).alias("r")).select(F.explode("r").alias("r")).select("r.*")
 
 
-def _orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent ``key`` exactly."""
-    parent_keys = parent.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
+def _parent_keys(parent: DataFrame, key: str, column: str) -> DataFrame:
+    return parent.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
+
+
+def _orphan_key_counts(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Non-NULL ``column`` values of ``child`` matching no parent ``key``, with
+    the number of child rows holding each.
+
+    The child is reduced to one row per key and task before the anti-join, so
+    the shuffle carries distinct keys, not rows, however hot a key is.
+    """
+    refs = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    return refs.join(_parent_keys(parent, key, column), column, "left_anti")
 
 
 def constraint_violations(tables) -> DataFrame:
@@ -64,9 +74,9 @@ def constraint_violations(tables) -> DataFrame:
         for name in ("customers", "subscription_plans", "subscriptions", "invoices", "payments", "support_tickets")
     ]
     for child, column, parent, key in schemas.FOREIGN_KEYS:
-        orphan = _orphans(getattr(tables, child), column, getattr(tables, parent), key)
+        orphan = _orphan_key_counts(getattr(tables, child), column, getattr(tables, parent), key)
         parts.append(
-            orphan.agg(F.count(F.lit(1)).alias("n")).select(
+            orphan.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n")).select(
                 _report_row(child, "fk_orphan", column, F.col("n")).alias("r")
             ).select("r.*")
         )
@@ -109,18 +119,14 @@ def quarantine_bad_rows(tables) -> dict[str, tuple[DataFrame, DataFrame]]:
             flags.append((f"pk_null:{pk}", key.isNull()))
             flags.append((f"pk_duplicate:{pk}", F.coalesce(F.col("_repeated"), F.lit(False))))
         for i, (column, parent, key_col) in enumerate(fk_by_child.get(name, [])):
-            marker = f"_parent_{i}"
-            parent_keys = (
-                getattr(tables, parent)
-                .select(F.col(key_col).alias(column))
-                .where(F.col(column).isNotNull())
-                .distinct()
-                .withColumn(marker, F.lit(True))
-            )
-            work = work.join(parent_keys, column, "left")
-            flags.append(
-                (f"fk_orphan:{column}", F.col(column).isNotNull() & F.col(marker).isNull())
+            # Rows meet only the (usually small) set of dangling keys, which
+            # adaptive execution can broadcast, instead of every parent key.
+            marker = f"_orphan_{i}"
+            orphan_keys = _orphan_key_counts(df, column, getattr(tables, parent), key_col).select(
+                column, F.lit(True).alias(marker)
             )
+            work = work.join(orphan_keys, column, "left")
+            flags.append((f"fk_orphan:{column}", F.coalesce(F.col(marker), F.lit(False))))
         for table, column in schemas.REQUIRED_DATES:
             if table == name:
                 flags.append((f"not_null:{column}", F.col(column).isNull()))
