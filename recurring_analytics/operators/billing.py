@@ -1,6 +1,7 @@
 """Expected billing and its reconciliation with actual invoices.
 
-Scale notes: the plan catalog is a fixed, small dimension and is broadcast.
+Scale notes: the plan catalog is a small dimension; adaptive execution
+broadcasts it after measuring it.
 The schedule is generated per subscription by ``explode(sequence(...))``;
 its size per subscription is bounded by the cutoff window. Reconciliation is
 one full outer join on (subscription_id, invoice_date) after invoices are
@@ -48,7 +49,7 @@ def billing_schedule(
         "subscription_id", "plan_id", "start_date", stop.alias("stop")
     ).where(F.col("start_date") <= F.col("stop"))
     step = F.expr(f"INTERVAL {int(every_days)} DAYS")
-    return subs.join(F.broadcast(plan), "plan_id").select(
+    return subs.join(plan, "plan_id").select(
         "subscription_id",
         F.explode(F.sequence(F.col("start_date"), F.col("stop"), step)).alias("invoice_date"),
         "amount",

@@ -7,8 +7,8 @@ billed customer have no row, so retention can rise again later.
 
 Scale notes: billed months are reduced to distinct (customer, month) pairs
 before meeting the cohorts, so the cohort join carries one row per customer
-month. Cohort sizes have one row per calendar month, a bound that does not
-grow with the data, and are broadcast.
+month. Cohort sizes have one row per calendar month, so adaptive execution
+measures them small and broadcasts them.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def cohort_retention(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame
         .groupBy("cohort_month", "month_index")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return cells.join(F.broadcast(_cohort_sizes(subscriptions)), "cohort_month").select(
+    return cells.join(_cohort_sizes(subscriptions), "cohort_month").select(
         "cohort_month",
         "initial_customers",
         "month_index",
@@ -115,7 +115,7 @@ def cohort_retention_approx(subscriptions: DataFrame, invoices: DataFrame) -> Da
             )
         )
     )
-    return cells.join(F.broadcast(sizes), "cohort_month").select(
+    return cells.join(sizes, "cohort_month").select(
         "cohort_month",
         "initial_customers",
         "month_index",
