@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 
 from recurring_analytics import schemas
 
-REPORT_COLUMNS = ("table_name", "check_name", "violations")
-
-
 def _report_row(table: str, check: str, column: str, count: F.Column) -> F.Column:
     return F.struct(
         F.lit(table).alias("table_name"),

@@ -28,9 +28,6 @@ from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.functions.dates import first_of_month, month_start, to_date_value
 from recurring_analytics.functions.rules import risk_level
 
-FEATURE_COLUMNS = ("customer_id", "plan_id", "tenure_days", "current_usage", "previous_usage")
-
-
 def _active(subscriptions: DataFrame, as_of: dt.date) -> DataFrame:
     return subscriptions.where(F.col("status") == F.lit("Active")).select(
         "subscription_id",

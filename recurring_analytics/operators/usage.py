@@ -86,17 +86,6 @@ def _usage_with_tickets(usage_events: DataFrame, support_tickets: DataFrame) ->
     )
 
 
-SIGNAL_COLUMNS = (
-    "customer_id",
-    "month_date",
-    "total_login_events",
-    "total_feature_actions",
-    "support_tickets",
-    "usage_segment",
-    "is_churned_this_month",
-)
-
-
 def usage_signals_from_monthly(monthly: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Attach the subscriptions and bands to monthly usage-with-tickets rows.
 

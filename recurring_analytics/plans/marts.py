@@ -17,15 +17,6 @@ from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.plans import jobs
 from recurring_analytics.sources.warehouse import work_area
 
-MART_NAMES = (
-    "stg_subscriptions",
-    "core_mrr_movements",
-    "core_churn_metrics",
-    "core_cohort_retention",
-    "fct_usage_signals",
-)
-
-
 def marts(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The five lazily defined marts by published name."""
     return {
