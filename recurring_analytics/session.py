@@ -13,16 +13,28 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Size shuffle partitions by bytes, not by the number of cores.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Starting shuffle partition count for large inputs; adaptive execution
+# coalesces them down to the advisory size, so a generous value is cheap.
+LARGE_SHUFFLE_PARTITIONS = "4000"
 
-def build_session(app_name: str = "recurring-analytics", master: str | None = None, **conf: str) -> SparkSession:
+
+def build_session(
+    app_name: str = "recurring-analytics",
+    master: str | None = None,
+    large: bool = False,
+    **conf: str,
+) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``.
 
-    Keys in ``conf`` use underscores for dots, e.g.
+    ``large`` also raises the starting shuffle partition count for
+    cluster-sized inputs. Keys in ``conf`` use underscores for dots, e.g.
     ``spark_sql_shuffle_partitions="2000"``.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -30,6 +42,8 @@ def build_session(app_name: str = "recurring-analytics", master: str | None = No
         builder = builder.master(master)
     for key, value in RECOMMENDED.items():
         builder = builder.config(key, value)
+    if large:
+        builder = builder.config("spark.sql.shuffle.partitions", LARGE_SHUFFLE_PARTITIONS)
     for key, value in conf.items():
         builder = builder.config(key.replace("_", "."), str(value))
     return builder.getOrCreate()
