@@ -17,7 +17,7 @@ from recurring_analytics.operators import forecast, reports, risk
 from recurring_analytics.plans import jobs
 from recurring_analytics.plans.marts import write_tables
 from recurring_analytics.plans.risk_job import read_risk_export, run_risk_segmentation
-from recurring_analytics.sources.warehouse import work_area
+from recurring_analytics.sources.warehouse import checkpoint_base, work_area
 
 DATASET_SCHEMA = T.StructType(
     [T.StructField("dataset", T.StringType()), T.StructField("row_count", T.LongType())]
@@ -29,6 +29,7 @@ def dashboard_datasets(
 ) -> dict[str, DataFrame]:
     """The six dashboard datasets; the risk one reads the risk export (empty
     when there is none)."""
+    checkpoint_base(spark)
     bridge = jobs.mrr_bridge(spark, tables_dir, as_of).checkpoint(eager=True)
     return {
         "revenue_kpis": reports.revenue_kpis(bridge),

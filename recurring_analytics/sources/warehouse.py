@@ -94,27 +94,30 @@ class Tables:
         return self._cache[name]
 
 
-def work_area(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for a job's stored output.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    It sits under the shared folder the cluster names in ``spark.checkpoint.dir``
-    (read from the session). Only when that is unset and Spark runs in local
-    mode is a fresh local folder created and registered as the checkpoint
-    folder; on a cluster an unset checkpoint folder is an error.
+    Read from the session. Only when it is unset and Spark runs in local mode
+    is a fresh local folder created and registered as the checkpoint folder;
+    on a cluster an unset checkpoint folder is an error.
     """
     sc = spark.sparkContext
-    base = None
     try:
         base = spark.conf.get("spark.checkpoint.dir", None)
     except Exception:
         base = None
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = current
+    current = sc.getCheckpointDir()
+    if not base and current:
+        base = current
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
         base = tempfile.mkdtemp(prefix="recurring-analytics-")
+    if not current:
         sc.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return base
+
+
+def work_area(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder for a job's stored output under ``checkpoint_base``."""
+    return f"{checkpoint_base(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
