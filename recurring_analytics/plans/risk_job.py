@@ -4,6 +4,7 @@ report counts per risk level; and the reader of that export for reports."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,6 +15,8 @@ from recurring_analytics.plans import jobs
 from recurring_analytics.sources.csv import read_csv_typed, write_csv
 from recurring_analytics.sources.warehouse import path_exists, work_area
 
+log = logging.getLogger(__name__)
+
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
@@ -57,9 +60,13 @@ def risk_segmentation_run(
     export_dir: str | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Run the risk job and return the exported segments."""
+    """Run the risk job, log the rows per risk level and return the exported
+    segments."""
     target = export_dir or work_area(spark, "risk-export")
-    segments, _counts = run_risk_segmentation(spark, tables_dir, target, as_of)
+    segments, counts = run_risk_segmentation(spark, tables_dir, target, as_of)
+    # At most one row per risk level.
+    for row in counts.collect():
+        log.info("risk level %s: %d rows", row.risk_level, row.customer_count)
     return segments
 
 
