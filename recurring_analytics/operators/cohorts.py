@@ -120,9 +120,7 @@ def cohort_retention_approx(subscriptions: DataFrame, invoices: DataFrame) -> Da
         "initial_customers",
         "month_index",
         "active_customers",
-        F.round(F.col("active_customers").cast("decimal(20,0)") * 100 / F.col("initial_customers"), 2)
-        .cast("decimal(38,2)")
-        .alias("retention_rate_pct"),
+        exact_percent(F.col("active_customers"), F.col("initial_customers")).alias("retention_rate_pct"),
     )
 
 
