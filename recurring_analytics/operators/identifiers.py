@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from recurring_analytics import schemas
 
-_PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
+# monotonically_increasing_id is documented to hold the partition id in the
+# upper 31 bits and the record number within the partition in the lower 33.
+_PARTITION_SHIFT = 33
 
 
 def number_rows(
