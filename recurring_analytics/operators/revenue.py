@@ -251,12 +251,14 @@ def net_revenue_retention(
     as_of: dt.date | str = DEFAULT_AS_OF,
     lookback_months: int = 12,
 ) -> DataFrame:
-    """Net revenue retention of each month's customer base ``lookback_months`` later.
+    """Net and gross revenue retention of each month's customer base
+    ``lookback_months`` later.
 
     For every base month B with billed customers: ``starting_mrr`` is their
     MRR in B, ``retained_mrr`` is the same customers' MRR in month
     B + lookback (expansion and contraction included, churned customers
-    contributing 0, new customers excluded), and ``nrr_pct`` is
+    contributing 0, new customers excluded), ``gross_retained_mrr`` caps each
+    customer at their starting MRR, and ``nrr_pct`` / ``grr_pct`` are
     100 * retained / starting (NULL when starting is not positive). Only base
     months whose target month is not after ``as_of``'s month are reported.
     Customers with NULL id or NULL monthly amount are not part of a base.
@@ -273,12 +275,22 @@ def net_revenue_retention(
     ).where(F.col("month_date") <= F.lit(as_of_d.replace(day=1)))
     later = monthly.select("customer_id", "month_date", F.col("current_mrr").alias("retained"))
     joined = base.join(later, ["customer_id", "month_date"], "left")
+    # Gross retention caps each customer at their starting MRR (no expansion).
+    capped = F.least(F.coalesce(F.col("retained"), F.lit(0)), F.col("starting"))
     out = joined.groupBy("base_month", "month_date").agg(
         F.count(F.lit(1)).alias("base_customers"),
         F.sum("starting").cast("decimal(30,2)").alias("starting_mrr"),
         F.coalesce(F.sum("retained"), F.lit(0)).cast("decimal(30,2)").alias("retained_mrr"),
+        F.sum(capped).cast("decimal(30,2)").alias("gross_retained_mrr"),
         F.count("retained").alias("retained_customers"),
     )
+
+    def pct(column: str) -> F.Column:
+        return F.when(
+            F.col("starting_mrr") > 0,
+            F.round(F.col(column) * 100 / F.col("starting_mrr"), 2).cast("decimal(38,2)"),
+        )
+
     return out.select(
         "month_date",
         "base_month",
@@ -286,8 +298,7 @@ def net_revenue_retention(
         "retained_customers",
         "starting_mrr",
         "retained_mrr",
-        F.when(
-            F.col("starting_mrr") > 0,
-            F.round(F.col("retained_mrr") * 100 / F.col("starting_mrr"), 2).cast("decimal(38,2)"),
-        ).alias("nrr_pct"),
+        "gross_retained_mrr",
+        pct("retained_mrr").alias("nrr_pct"),
+        pct("gross_retained_mrr").alias("grr_pct"),
     ).orderBy("month_date")

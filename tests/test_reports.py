@@ -33,7 +33,7 @@ def test_net_revenue_retention_matches_brute_force(spark, data_dir):
     monthly = revenue.customer_monthly_revenue(t.invoices, t.subscriptions).collect()
     mrr = {(r.customer_id, r.month_date): r.current_mrr for r in monthly if r.customer_id is not None and r.current_mrr is not None}
     last_target = dt.date(2024, 6, 1)
-    expected = defaultdict(lambda: [0, 0, 0, 0])
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0])
     for (customer, month), amount in mrr.items():
         target = month.replace(year=month.year + 1)
         if target > last_target:
@@ -45,8 +45,15 @@ def test_net_revenue_retention_matches_brute_force(spark, data_dir):
         if later is not None:
             cell[2] += later
             cell[3] += 1
+        cell[4] += min(later or 0, amount)
     got = {
-        (r.month_date, r.base_month): [r.base_customers, r.starting_mrr, r.retained_mrr, r.retained_customers]
+        (r.month_date, r.base_month): [
+            r.base_customers,
+            r.starting_mrr,
+            r.retained_mrr,
+            r.retained_customers,
+            r.gross_retained_mrr,
+        ]
         for r in revenue.net_revenue_retention(t.invoices, t.subscriptions).collect()
     }
     assert got == {k: v for k, v in expected.items()}
