@@ -302,3 +302,35 @@ def net_revenue_retention(
         pct("retained_mrr").alias("nrr_pct"),
         pct("gross_retained_mrr").alias("grr_pct"),
     ).orderBy("month_date")
+
+
+def mrr_by_plan(
+    invoices: DataFrame,
+    subscriptions: DataFrame,
+    plans: DataFrame,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Monthly invoiced revenue per plan, for invoices dated on or before ``as_of``.
+
+    One row per (month_date, plan_id) of billed invoices joined to their
+    subscription; the plan name comes from the catalog (NULL for an unknown
+    or NULL plan). ``revenue`` sums gross amounts (NULLs skipped);
+    ``subscriptions`` and ``customers`` count distinct non-NULL ids billed.
+    """
+    as_of_d = to_date_value(as_of)
+    inv = invoices.where(F.col("invoice_date") <= F.lit(as_of_d)).select(
+        "subscription_id", "invoice_date", "amount"
+    )
+    subs = subscriptions.select("subscription_id", "customer_id", "plan_id")
+    billed = inv.join(subs, "subscription_id")
+    monthly = billed.groupBy(month_start("invoice_date").alias("month_date"), "plan_id").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("revenue"),
+        F.countDistinct("subscription_id").alias("subscriptions"),
+        F.countDistinct("customer_id").alias("customers"),
+    )
+    names = plans.where(F.col("plan_id").isNotNull()).groupBy("plan_id").agg(
+        F.min("plan_name").alias("plan_name")
+    )
+    return monthly.join(names, "plan_id", "left").select(
+        "month_date", "plan_id", "plan_name", "revenue", "subscriptions", "customers"
+    )

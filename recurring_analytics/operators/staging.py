@@ -49,3 +49,38 @@ def subscriptions_censored(subscriptions: DataFrame, cutoff: dt.date | str) -> D
         .otherwise(F.col("cancellation_reason"))
         .alias("cancellation_reason"),
     )
+
+
+def normalized_label(c: F.Column) -> F.Column:
+    """Case- and separator-insensitive form of a label: lower-cased, with
+    underscores and hyphens as spaces, runs of spaces collapsed and the ends
+    trimmed ('paid_social' and 'Paid Social' both give 'paid social')."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(c), "[_-]", " "), "\\s+", " "))
+
+
+def _single(values: F.Column) -> F.Column:
+    """The one distinct non-NULL value of a group, or NULL when there are several."""
+    return F.when(F.min(values) == F.max(values), F.min(values))
+
+
+def stg_customers(customers: DataFrame) -> DataFrame:
+    """One row per customer id of the CRM export, reconciled.
+
+    The export repeats accounts. ``signup_date`` is the earliest non-NULL
+    date; ``country`` is the single non-NULL value (exact text) or NULL when
+    the rows disagree; ``acquisition_channel`` and ``industry`` are the single
+    normalized label (see ``normalized_label``) or NULL when they disagree;
+    ``source_rows`` counts the export rows of the customer. Rows without a
+    customer id are left out.
+    """
+    return (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min("signup_date").alias("signup_date"),
+            _single(normalized_label(F.col("acquisition_channel"))).alias("acquisition_channel"),
+            _single(F.col("country")).alias("country"),
+            _single(normalized_label(F.col("industry"))).alias("industry"),
+            F.count(F.lit(1)).alias("source_rows"),
+        )
+    )

@@ -47,6 +47,10 @@ def billing_reconciliation(spark: SparkSession, tables_dir: str, cutoff: AsOf =
     return billing.billing_reconciliation(t.subscriptions, t.subscription_plans, t.invoices, cutoff)
 
 
+def stg_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.stg_customers(Tables(spark, tables_dir).customers)
+
+
 # Revenue ------------------------------------------------------------------
 
 
@@ -75,6 +79,11 @@ def revenue_by_country(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAU
     return revenue.revenue_by_country(t.invoices, t.subscriptions, t.customers, as_of)
 
 
+def mrr_by_plan(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return revenue.mrr_by_plan(t.invoices, t.subscriptions, t.subscription_plans, as_of)
+
+
 def net_revenue_retention(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     return revenue.net_revenue_retention(t.invoices, t.subscriptions, as_of)

@@ -160,3 +160,27 @@ def test_schedule_skips_subscriptions_starting_after_cutoff(spark):
         ("s2", d(1, 1), M("20.00")),
         ("s2", d(1, 31), M("20.00")),
     ]
+
+
+def test_customer_dimension_reconciles_repeated_accounts(spark):
+    customers = frame(
+        spark,
+        "customers",
+        [
+            ("c1", d(3, 1), "paid_social", "DE", "software"),
+            ("c1", d(2, 1), "Paid  Social ", "FR", "Software"),
+            ("c2", None, None, "Österreich", None),
+            (None, d(1, 1), "ads", "DE", "x"),
+        ],
+    )
+    rows = {r.customer_id: r for r in staging.stg_customers(customers).collect()}
+    assert set(rows) == {"c1", "c2"}
+    c1 = rows["c1"]
+    assert (c1.signup_date, c1.acquisition_channel, c1.country, c1.industry, c1.source_rows) == (
+        d(2, 1),
+        "paid social",
+        None,
+        "software",
+        2,
+    )
+    assert rows["c2"].country == "Österreich" and rows["c2"].acquisition_channel is None
