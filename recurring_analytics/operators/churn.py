@@ -83,12 +83,14 @@ def churn_metrics(
         _attempts_per_invoice(payments), "invoice_id", "left"
     )
     month = month_start("invoice_date")
+    # An invoice stands for one row per payment attempt, or one row when it
+    # has none. Failed attempts are involuntary churn; every other row is
+    # voluntary churn when the subscription qualifies, else active.
+    attempts = F.coalesce(F.col("attempts"), F.lit(0))
     failed = F.coalesce(F.col("failed"), F.lit(0))
-    # Rows of this invoice that are not failed attempts (one when unpaid).
-    others = F.greatest(F.coalesce(F.col("attempts"), F.lit(0)) - failed, F.lit(0))
-    others = F.when(F.coalesce(F.col("attempts"), F.lit(0)) == 0, F.lit(1)).otherwise(others)
-    voluntary_row = churn_type(F.lit(None).cast("string"), F.col("status"), F.col("end_date"), month)
-    voluntary = F.when(voluntary_row == "Voluntary", others).otherwise(F.lit(0))
+    others = F.when(attempts == 0, F.lit(1)).otherwise(attempts - failed)
+    qualifies = churn_type(F.lit(None).cast("string"), F.col("status"), F.col("end_date"), month) == "Voluntary"
+    voluntary = F.when(qualifies, others).otherwise(F.lit(0))
     active = others - voluntary
     churn_rows = failed + voluntary
     # SUM(CASE WHEN churn THEN amount ELSE 0 END) over this invoice's rows.
