@@ -12,6 +12,11 @@ actual sizes). The churn side of the bridge is aggregated per subscription
 before it meets the subscriptions table, so its shuffle carries one row per
 subscription instead of one per invoice. Windows are partitioned by customer
 (one row per billed month) or run over the bridge's one row per month.
+
+The customer-month aggregate and the per-customer window use two exchanges
+on purpose: repartitioning invoices by customer first would save one, but
+would drop the map-side partial aggregate, so a customer holding a large
+share of invoices would land whole in one task.
 """
 
 from __future__ import annotations
