@@ -1,4 +1,7 @@
-"""Edge cases: empty input, short series, NULLs and exact ties."""
+"""Edge cases: empty input, short series, NULLs and exact ties.
+
+All rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

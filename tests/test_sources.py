@@ -1,4 +1,7 @@
-"""CSV loading by header, the full-refresh loader and the risk export."""
+"""CSV loading by header, the full-refresh loader and the risk export.
+
+CSV lines written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
