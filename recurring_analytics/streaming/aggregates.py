@@ -23,12 +23,50 @@ from recurring_analytics.sources.warehouse import path_exists, read_table, work_
 from recurring_analytics.streaming.sources import stream_table
 
 
-def _replace_table(path: str, finish=None):
-    """foreachBatch function writing each batch's full result over ``path``."""
+TOUCHED = "_touched_at"
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    """Tag rows with their batch's timestamp.
+
+    In a streaming query ``current_timestamp()`` is the batch's timestamp,
+    recorded in the checkpoint and reused when a batch is replayed.
+    """
+    return rows.withColumn(TOUCHED, F.current_timestamp())
+
+
+def _touched_at() -> F.Column:
+    """Per-key marker of the last batch that changed the key."""
+    return F.max(TOUCHED).alias(TOUCHED)
+
+
+def _rewrite_touched_months(path: str, finish=None):
+    """foreachBatch function replacing only the month partitions touched by the batch.
+
+    The batch holds every key (complete output), so a touched month's rows
+    come whole from the state: the rewrite never reads the table it replaces,
+    and a replayed batch writes the same partitions again.
+    """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        batch.persist()
+        try:
+            latest = batch.agg(F.max(TOUCHED).alias("t"))
+            touched = (
+                batch.join(latest, batch[TOUCHED] == latest["t"], "left_semi")
+                .select("month_date")
+                .distinct()
+            )
+            rows = batch.join(touched, batch["month_date"].eqNullSafe(touched["month_date"]), "left_semi")
+            out = finish(rows.drop(TOUCHED)) if finish else rows.drop(TOUCHED)
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month_date")
+                .parquet(path)
+            )
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -37,7 +75,7 @@ def _start(aggregated: DataFrame, output_dir: str, checkpoint_dir: str, finish=N
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_replace_table(output_dir, finish))
+        .foreachBatch(_rewrite_touched_months(output_dir, finish))
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -46,7 +84,7 @@ def _start(aggregated: DataFrame, output_dir: str, checkpoint_dir: str, finish=N
 def _result(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, output_dir):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(output_dir).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(output_dir).select(*schema.fieldNames())
 
 
 USAGE_SCHEMA = T.StructType(
@@ -86,17 +124,18 @@ SIGNALS_SCHEMA = T.StructType(
 
 def start_monthly_usage(events: DataFrame, output_dir: str, checkpoint_dir: str, trigger=None) -> StreamingQuery:
     """Events and summed actions per customer month, late events included."""
-    agg = events.groupBy("customer_id", month_start("event_date").alias("month_date")).agg(
+    agg = _stamped(events).groupBy("customer_id", month_start("event_date").alias("month_date")).agg(
         F.count(F.lit(1)).alias("total_login_events"),
         F.sum("usage_count").cast("long").alias("total_feature_actions"),
+        _touched_at(),
     )
     return _start(agg, output_dir, checkpoint_dir, trigger=trigger)
 
 
 def start_monthly_tickets(tickets: DataFrame, output_dir: str, checkpoint_dir: str, trigger=None) -> StreamingQuery:
     """Tickets per customer month, tickets of any age included."""
-    agg = tickets.groupBy("customer_id", month_start("ticket_date").alias("month_date")).agg(
-        F.count(F.lit(1)).alias("ticket_count")
+    agg = _stamped(tickets).groupBy("customer_id", month_start("ticket_date").alias("month_date")).agg(
+        F.count(F.lit(1)).alias("ticket_count"), _touched_at()
     )
     return _start(agg, output_dir, checkpoint_dir, trigger=trigger)
 
@@ -114,8 +153,8 @@ def start_monthly_revenue(
     billed = invoices.where(F.col("invoice_date") <= F.lit(to_date_value(as_of))).join(
         subscriptions.select("subscription_id", "customer_id"), "subscription_id"
     )
-    agg = billed.groupBy("customer_id", month_start("invoice_date").alias("month_date")).agg(
-        F.sum("amount").cast("decimal(20,2)").alias("current_mrr")
+    agg = _stamped(billed).groupBy("customer_id", month_start("invoice_date").alias("month_date")).agg(
+        F.sum("amount").cast("decimal(20,2)").alias("current_mrr"), _touched_at()
     )
     return _start(agg, output_dir, checkpoint_dir, trigger=trigger)
 
@@ -148,8 +187,11 @@ def start_usage_signals(
         F.lit(None).cast("long").alias("actions"),
         F.lit(1).cast("long").alias("tickets"),
     )
-    state = usage_rows.unionByName(ticket_rows).groupBy("customer_id", "month_date").agg(
-        F.sum("events").alias("events"), F.sum("actions").alias("actions"), F.sum("tickets").alias("tickets")
+    state = _stamped(usage_rows.unionByName(ticket_rows)).groupBy("customer_id", "month_date").agg(
+        F.sum("events").alias("events"),
+        F.sum("actions").alias("actions"),
+        F.sum("tickets").alias("tickets"),
+        _touched_at(),
     )
 
     def finish(batch: DataFrame) -> DataFrame:

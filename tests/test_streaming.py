@@ -91,3 +91,32 @@ def test_replayed_batch_rewrites_the_same_ids(spark, data_dir, tmp_path):
     result = ingest.read_ingested(spark, target)
     n = events.count()
     assert result.agg(F.min("event_id"), F.max("event_id"), F.countDistinct("event_id"), F.count("*")).first() == (1, n, n, n)
+
+
+def test_late_event_rewrites_only_its_month(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from tests.fixtures import frame
+
+    tables = str(tmp_path / "tables")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up events: two months first, then one late event for the older month.
+    first = [("c1", "export", dt.datetime(2024, 1, 5, 9), 3), ("c2", "export", dt.datetime(2024, 2, 7, 9), 4)]
+    frame(spark, "usage_events", first).write.parquet(f"{tables}/usage_events")
+    aggregates.monthly_usage_stream(spark, tables, out, ckpt)
+
+    def files(month: str) -> set[str]:
+        folder = os.path.join(out, f"month_date={month}")
+        return {f for f in os.listdir(folder) if f.endswith(".parquet")}
+
+    jan, feb = files("2024-01-01"), files("2024-02-01")
+    late = [("c1", "export", dt.datetime(2024, 1, 20, 9), 10)]
+    frame(spark, "usage_events", late).write.mode("append").parquet(f"{tables}/usage_events")
+    result = aggregates.monthly_usage_stream(spark, tables, out, ckpt)
+    assert files("2024-02-01") == feb
+    assert files("2024-01-01") != jan
+    assert sorted(map(tuple, result.collect())) == [
+        ("c1", dt.date(2024, 1, 1), 2, 13),
+        ("c2", dt.date(2024, 2, 1), 1, 4),
+    ]
