@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from recurring_analytics import schemas
@@ -36,15 +37,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Location of table ``name`` in ``tables_dir``."""
-    base = tables_dir.rstrip("/")
-    for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
-        if path_exists(spark, candidate):
-            return candidate
-    raise FileNotFoundError(f"table {name!r} not found in {tables_dir}")
-
-
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A declared table with no rows, as a table looks before its first load."""
     return spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
@@ -59,22 +51,27 @@ def read_table(
 ) -> DataFrame:
     """Read one warehouse table with its declared schema.
 
-    The schema is given to the reader, so no job runs to infer it and only
-    the declared columns are read. ``usage_events`` is read with the raw
-    export's four columns; pass ``with_ids`` to read a loaded table's
-    ``event_id`` too. With ``missing_ok`` an absent table reads as an empty
-    table.
+    The table is ``<name>.parquet`` (file or folder) or a folder ``<name>``
+    in ``tables_dir``. The schema is given to the reader, so no job runs to
+    infer it and only the declared columns are read. ``usage_events`` is read
+    with the raw export's four columns; pass ``with_ids`` to read a loaded
+    table's ``event_id`` too. With ``missing_ok`` an absent table reads as an
+    empty table.
     """
-    try:
-        path = table_path(spark, tables_dir, name)
-    except FileNotFoundError:
-        if missing_ok:
-            return empty_table(spark, name)
-        raise
     schema = schemas.RAW_SCHEMAS[name]
     if name == "usage_events" and with_ids:
         schema = schemas.USAGE_EVENTS
-    return spark.read.schema(schema).parquet(path)
+    base = tables_dir.rstrip("/")
+    reader = spark.read.schema(schema)
+    for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
+        try:
+            return reader.parquet(candidate)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if missing_ok:
+        return empty_table(spark, name)
+    raise FileNotFoundError(f"table {name!r} not found in {tables_dir}")
 
 
 class Tables:
