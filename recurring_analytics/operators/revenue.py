@@ -328,9 +328,15 @@ def mrr_by_plan(
     )
     subs = subscriptions.select("subscription_id", "customer_id", "plan_id")
     billed = inv.join(subs, "subscription_id")
-    monthly = billed.groupBy(month_start("invoice_date").alias("month_date"), "plan_id").agg(
+    # One row per subscription month first (a subscription has one customer),
+    # so subscriptions are counted plainly and only customers need a distinct
+    # count: no row duplication for several distinct aggregates.
+    per_subscription = billed.groupBy(
+        month_start("invoice_date").alias("month_date"), "plan_id", "subscription_id", "customer_id"
+    ).agg(F.sum("amount").alias("amount"))
+    monthly = per_subscription.groupBy("month_date", "plan_id").agg(
         F.sum("amount").cast("decimal(20,2)").alias("revenue"),
-        F.countDistinct("subscription_id").alias("subscriptions"),
+        F.count("subscription_id").alias("subscriptions"),
         F.countDistinct("customer_id").alias("customers"),
     )
     names = plans.where(F.col("plan_id").isNotNull()).groupBy("plan_id").agg(
