@@ -83,17 +83,16 @@ def constraint_violations(tables) -> DataFrame:
     return out
 
 
-def quarantine_bad_rows(tables) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Split every table into (clean rows, failed checks).
+def mark_failed_checks(tables) -> dict[str, DataFrame]:
+    """Every table's rows with ``_failed``: the names of the checks the row fails.
 
-    Failed checks have one row per failing (row, check) pair with
-    ``table_name``, ``check_name`` and ``row_key`` (the first-column value, or
-    NULL for tables without a key). A repeated key fails every copy.
+    The same 21 checks as ``constraint_violations``, applied to single rows.
+    A repeated key fails every copy.
     """
     fk_by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, column, parent, key in schemas.FOREIGN_KEYS:
         fk_by_child.setdefault(child, []).append((column, parent, key))
-    out: dict[str, tuple[DataFrame, DataFrame]] = {}
+    out: dict[str, DataFrame] = {}
     for name in schemas.LOAD_ORDER:
         df = getattr(tables, name)
         base_cols = df.columns
@@ -131,18 +130,35 @@ def quarantine_bad_rows(tables) -> dict[str, tuple[DataFrame, DataFrame]]:
             F.array(*[F.when(cond, F.lit(check)) for check, cond in flags]),
             lambda c: c.isNotNull(),
         ) if flags else F.array().cast(T.ArrayType(T.StringType()))
-        marked = work.withColumn("_failed", failed)
-        clean = marked.where(F.size("_failed") == 0).select(*base_cols)
-        row_key = F.col(pk).cast("string") if pk else F.lit(None).cast("string")
-        bad = marked.where(F.size("_failed") > 0).select(
-            F.lit(name).alias("table_name"),
-            F.explode("_failed").alias("check_name"),
-            row_key.alias("row_key"),
-        )
-        out[name] = (clean, bad)
+        out[name] = work.select(*base_cols, failed.alias("_failed"))
     return out
 
 
+def clean_rows(marked: DataFrame) -> DataFrame:
+    """The rows of a marked table that fail no check, with the table's columns."""
+    return marked.where(F.size("_failed") == 0).drop("_failed")
+
+
+def failed_checks(marked: DataFrame, name: str) -> DataFrame:
+    """One row per failing (row, check) pair: table_name, check_name, row_key
+    (the first-column value, or NULL for a table without a key)."""
+    pk = schemas.PRIMARY_KEYS.get(name)
+    row_key = F.col(pk).cast("string") if pk else F.lit(None).cast("string")
+    return marked.where(F.size("_failed") > 0).select(
+        F.lit(name).alias("table_name"),
+        F.explode("_failed").alias("check_name"),
+        row_key.alias("row_key"),
+    )
+
+
+def quarantine_bad_rows(tables) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Split every table into (clean rows, failed checks)."""
+    return {
+        name: (clean_rows(marked), failed_checks(marked, name))
+        for name, marked in mark_failed_checks(tables).items()
+    }
+
+
 def quarantined_rows(tables) -> DataFrame:
     """All failing (row, check) pairs of the seven tables in one DataFrame."""
     parts = [bad for _, bad in quarantine_bad_rows(tables).values()]

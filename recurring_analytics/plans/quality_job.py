@@ -1,8 +1,9 @@
 """Data-quality job: split every table into clean rows and quarantined rows.
 
 Writes ``<out_dir>/clean/<table>`` with the rows that pass every check and
-``<out_dir>/quarantine`` with one row per failed (row, check) pair, each
-replacing earlier output, and returns the stored quarantine rows.
+``<out_dir>/quarantine/<table>`` with one row per failed
+(row, check) pair, each replacing earlier output, and returns the stored
+quarantine rows.
 """
 
 from __future__ import annotations
@@ -16,10 +17,21 @@ from recurring_analytics.sources.warehouse import Tables, work_area
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean tables and the quarantine; return the quarantine rows."""
     target = (out_dir or work_area(spark, "quality")).rstrip("/")
-    splits = quality.quarantine_bad_rows(Tables(spark, tables_dir))
-    failed = None
-    for name, (clean, bad) in splits.items():
-        clean.write.mode("overwrite").parquet(f"{target}/clean/{name}")
-        failed = bad if failed is None else failed.unionByName(bad)
-    failed.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/quarantine")
+    marked = quality.mark_failed_checks(Tables(spark, tables_dir))
+    for name, rows in marked.items():
+        # Both outputs of a table come from one evaluation of its checks; a
+        # lost block is recomputed from the (deterministic) lineage.
+        rows.persist()
+        try:
+            quality.clean_rows(rows).write.mode("overwrite").parquet(f"{target}/clean/{name}")
+            quality.failed_checks(rows, name).write.mode("overwrite").parquet(
+                f"{target}/quarantine/{name}"
+            )
+        finally:
+            rows.unpersist()
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .schema("table_name string, check_name string, row_key string")
+        .parquet(f"{target}/quarantine")
+        .select("table_name", "check_name", "row_key")
+    )
