@@ -120,3 +120,25 @@ def test_quarantine_clean_tables_hold_rows_passing_every_check(spark, data_dir,
         "OR customer_id IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)",
     )
     assert spark.read.parquet(f"{out}/clean/usage_events").count() == events[0][0]
+
+
+def _raw_export(spark, source: str, raw: str, skip: tuple[str, ...] = ()) -> None:
+    for name in schemas.LOAD_ORDER:
+        if name not in skip:
+            csv.write_csv(read_table(spark, source, name), f"{raw}/{name}.csv")
+
+
+def test_end_to_end_refresh_stops_at_the_first_failed_step(spark, data_dir, tmp_path):
+    from recurring_analytics.plans.refresh import end_to_end_refresh
+
+    source = f"{data_dir}/sf0.001"
+    raw = str(tmp_path / "raw")
+    _raw_export(spark, source, raw, skip=("support_tickets",))
+    steps = end_to_end_refresh(spark, raw, str(tmp_path / "wh"), str(tmp_path / "export")).collect()
+    assert [(r.step, r.status) for r in steps] == [("load", "ok"), ("risk", "ok"), ("forecast", "ok")]
+
+    raw2 = str(tmp_path / "raw2")
+    _raw_export(spark, source, raw2, skip=("usage_events",))
+    steps = end_to_end_refresh(spark, raw2, str(tmp_path / "wh2"), str(tmp_path / "export2")).collect()
+    assert [(r.step, r.status, r.row_count) for r in steps][1:] == [("risk", "failed", None), ("forecast", "skipped", None)]
+    assert steps[0].status == "ok"
