@@ -95,3 +95,16 @@ def test_usage_event_ids_keep_every_row(spark, data_dir):
     assert numbered.agg(F.min("event_id"), F.max("event_id"), F.countDistinct("event_id")).first() == (1, n, n)
     assert numbered.drop("event_id").exceptAll(source).count() == 0
     assert source.exceptAll(numbered.drop("event_id")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["monthly_usage", "monthly_tickets", "usage_signals", "risk_segments"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    tables_dir = f"{data_dir}/odd"
+    before = sorted(map(tuple, getattr(jobs, name)(spark, tables_dir).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        after = sorted(map(tuple, getattr(jobs, name)(spark, tables_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
