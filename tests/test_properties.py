@@ -99,12 +99,14 @@ def test_usage_event_ids_keep_every_row(spark, data_dir):
 
 @pytest.mark.parametrize("name", ["monthly_usage", "monthly_tickets", "usage_signals", "risk_segments"])
 def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    from tests.compare import assert_same_rows
+
     tables_dir = f"{data_dir}/odd"
-    before = sorted(map(tuple, getattr(jobs, name)(spark, tables_dir).collect()))
+    before = [tuple(r) for r in getattr(jobs, name)(spark, tables_dir).collect()]
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     try:
-        after = sorted(map(tuple, getattr(jobs, name)(spark, tables_dir).collect()))
+        after = [tuple(r) for r in getattr(jobs, name)(spark, tables_dir).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert before == after
+    assert_same_rows(after, before, rel=0.0)
