@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 def exact_percent(part: Column, whole: Column) -> Column:
     """``round(100 * part / whole, 2)`` with ties away from zero, exactly.
 
-    Both arguments are non-negative integer counts. The quotient is computed
-    in integer arithmetic as ``floor((20000 * part + whole) / (2 * whole))``
-    hundredths, so no intermediate rounding can move a tie. NULL when
-    ``whole`` is 0 or NULL. Returns ``decimal(38,2)``.
+    Both arguments are integers and ``whole`` is positive; ``part`` may be
+    negative. The quotient is computed in integer arithmetic as
+    ``floor((20000 * |part| + whole) / (2 * whole))`` hundredths with the sign
+    of ``part``, so no intermediate rounding can move a tie. NULL when
+    ``whole`` is not positive or NULL. Returns ``decimal(38,2)``.
     """
     p = part.cast("long")
     w = whole.cast("long")
-    num = p * 20000 + w
+    num = F.abs(p) * 20000 + w
     den = w * 2
     # num - num % den is a multiple of den, so the decimal division is exact.
     value = (num - num % den).cast("decimal(38,0)") / (den * 100).cast("decimal(38,0)")
-    return F.when(w > 0, value.cast("decimal(38,2)"))
+    signed = F.when(p < 0, -value).otherwise(value)
+    return F.when(w > 0, signed.cast("decimal(38,2)"))
 
 
 def round_half_even(x: Column, digits: int = 2) -> Column:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.functions.dates import month_start, next_month_start, to_date_value
+from recurring_analytics.functions.numeric import exact_percent
 from recurring_analytics.functions.rules import movement_type
 
 MONEY = "decimal(20,2)"
@@ -291,10 +292,9 @@ def net_revenue_retention(
     )
 
     def pct(column: str) -> F.Column:
-        return F.when(
-            F.col("starting_mrr") > 0,
-            F.round(F.col(column) * 100 / F.col("starting_mrr"), 2).cast("decimal(38,2)"),
-        )
+        # Exact on cents: amounts have two decimals.
+        cents = (F.col(column) * 100).cast("long")
+        return exact_percent(cents, (F.col("starting_mrr") * 100).cast("long"))
 
     return out.select(
         "month_date",

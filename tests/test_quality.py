@@ -66,10 +66,11 @@ def test_quarantine_lists_every_copy_of_a_repeated_key(spark):
 
 def test_exact_percent_matches_rational_rounding(spark):
     rng = random.Random(7)
-    pairs = [(rng.randrange(0, 5000), rng.randrange(1, 5000)) for _ in range(2000)]
-    pairs += [(23, 160), (1, 8), (3, 8), (5, 16), (10**9, 3 * 10**9)]
+    pairs = [(rng.randrange(-5000, 5000), rng.randrange(1, 5000)) for _ in range(2000)]
+    pairs += [(23, 160), (1, 8), (3, 8), (5, 16), (10**9, 3 * 10**9), (-1, 8), (-23, 160)]
     df = spark.createDataFrame(pairs, "part long, whole long")
     got = df.select("part", "whole", exact_percent(F.col("part"), F.col("whole")).alias("p")).collect()
     for r in got:
         exact = Decimal(Fraction(100 * r.part, r.whole).numerator) / Decimal(Fraction(100 * r.part, r.whole).denominator)
+        # ROUND_HALF_UP rounds ties away from zero for negative values too.
         assert r.p == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), (r.part, r.whole)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 from recurring_analytics.operators import cohorts, revenue
 from recurring_analytics.sources.warehouse import Tables
@@ -46,6 +47,7 @@ def test_net_revenue_retention_matches_brute_force(spark, data_dir):
             cell[2] += later
             cell[3] += 1
         cell[4] += min(later or 0, amount)
+    rows = revenue.net_revenue_retention(t.invoices, t.subscriptions).collect()
     got = {
         (r.month_date, r.base_month): [
             r.base_customers,
@@ -54,6 +56,15 @@ def test_net_revenue_retention_matches_brute_force(spark, data_dir):
             r.retained_customers,
             r.gross_retained_mrr,
         ]
-        for r in revenue.net_revenue_retention(t.invoices, t.subscriptions).collect()
+        for r in rows
     }
     assert got == {k: v for k, v in expected.items()}
+
+    def pct(part, whole):
+        if whole <= 0:
+            return None
+        return (Decimal(100) * part / whole).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    for r in rows:
+        assert r.nrr_pct == pct(r.retained_mrr, r.starting_mrr)
+        assert r.grr_pct == pct(r.gross_retained_mrr, r.starting_mrr)
