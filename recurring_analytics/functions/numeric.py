@@ -15,8 +15,9 @@ def exact_percent(part: Column, whole: Column) -> Column:
     of ``part``, so no intermediate rounding can move a tie. NULL when
     ``whole`` is not positive or NULL. Returns ``decimal(38,2)``.
     """
-    p = part.cast("long")
-    w = whole.cast("long")
+    # Decimals hold sums of cents that would overflow 64-bit integers here.
+    p = part.cast("decimal(20,0)")
+    w = whole.cast("decimal(20,0)")
     num = F.abs(p) * 20000 + w
     den = w * 2
     # num - num % den is a multiple of den, so the decimal division is exact.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from recurring_analytics.functions.dates import month_index, month_start
 from recurring_analytics.functions.numeric import exact_percent
+from recurring_analytics.sources.warehouse import checkpoint_base
 
 # Register count of the approximate distinct sketches (2^14): relative
 # standard error about 0.8%, so a 5% error is over six standard errors.
@@ -90,8 +91,9 @@ def cohort_retention(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame
 def cohort_retention_approx(subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
     """Cohort retention with mergeable distinct-count sketches.
 
-    Billed invoice rows go straight into a per-cell sketch (partial sketches
-    are merged map-side), skipping the exact distinct step. Sketches count
+    Subscriptions get their customer's cohort month first, so invoices are
+    joined once and go straight into a per-cell sketch (partial sketches are
+    merged map-side), skipping the exact distinct step. Sketches count
     small sets exactly and stay within about 5% beyond.
     """
     cohorts = customer_cohorts(subscriptions).where(
@@ -102,9 +104,10 @@ def cohort_retention_approx(subscriptions: DataFrame, invoices: DataFrame) -> Da
             "initial_customers"
         )
     )
+    owners = subscriptions.select("subscription_id", "customer_id").join(cohorts, "customer_id")
     cells = (
-        _billed_months(subscriptions, invoices)
-        .join(cohorts, "customer_id")
+        invoices.select("subscription_id", month_start("invoice_date").alias("active_month"))
+        .join(owners, "subscription_id")
         .groupBy(
             "cohort_month",
             month_index(F.col("active_month"), F.col("cohort_month")).alias("month_index"),
@@ -124,21 +127,18 @@ def cohort_retention_approx(subscriptions: DataFrame, invoices: DataFrame) -> Da
     )
 
 
-def cohort_matrix(retention: DataFrame, max_index: int | None = None) -> DataFrame:
+def cohort_matrix(retention: DataFrame) -> DataFrame:
     """Retention rates pivoted to one row per cohort (as ``yyyy-MM-dd`` text)
     and one column per month index; missing cells stay NULL.
 
-    The pivot values are the month indexes present; pass ``max_index`` to fix
-    them as 0..max_index and skip the extra job that discovers them.
+    The pivot values are the month indexes present. The small retention table
+    is checkpointed first, so finding them does not compute it twice.
     """
-    values = list(range(max_index + 1)) if max_index is not None else None
+    checkpoint_base(retention.sparkSession)
     rows = retention.where(F.col("month_index").isNotNull()).select(
         F.col("cohort_month").cast("string").alias("cohort_month"),
         "month_index",
         "retention_rate_pct",
-    )
-    grouped = rows.groupBy("cohort_month")
-    pivoted = (grouped.pivot("month_index", values) if values else grouped.pivot("month_index")).agg(
-        F.max("retention_rate_pct")
-    )
+    ).checkpoint()
+    pivoted = rows.groupBy("cohort_month").pivot("month_index").agg(F.max("retention_rate_pct"))
     return pivoted.orderBy("cohort_month")

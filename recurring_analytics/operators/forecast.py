@@ -54,7 +54,7 @@ def mrr_forecast(bridge: DataFrame, horizon: int = HORIZON) -> DataFrame:
     Rounded to cents with ties to even; no floor at zero.
     """
     fit = _fit(_points(bridge))
-    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    steps = fit.where(F.lit(horizon > 0)).select("*", F.explode(F.sequence(F.lit(1), F.lit(max(horizon, 1)))).alias("step"))
     month = F.add_months("last_month", F.col("step"))
     return steps.select(
         month.alias("month_date"),
@@ -71,8 +71,8 @@ def mrr_forecast_by_index(bridge: DataFrame, horizon: int = HORIZON) -> DataFram
     position = F.row_number().over(Window.orderBy("month_date")) - 1
     points = _points(bridge).withColumn("pos", position.cast("double"))
     fit = _fit(points, "pos")
-    steps = fit.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("step")
+    steps = fit.where(F.lit(horizon > 0)).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(max(horizon, 1) - 1))).alias("step")
     )
     idx = F.col("n_months") + F.col("step")
     return steps.select(

@@ -68,20 +68,14 @@ def _usage_around(monthly: DataFrame, latest: Column) -> DataFrame:
     )
 
 
-def risk_features(
+def _features_with_copies(
     subscriptions: DataFrame,
     usage_events: DataFrame,
     support_tickets: DataFrame | None = None,
     as_of: dt.date | str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Tenure and latest two months of usage for every 'Active' subscription.
-
-    ``latest`` is the greatest month in the usage signals over all customers
-    (even a partial or future month); ``previous`` is one month earlier.
-    Output multiplicity follows the repeated usage signals (see module notes).
-    ``support_tickets`` is accepted for symmetry with the usage signals and
-    not read.
-    """
+    """One row per 'Active' subscription; the product of its two numbers of
+    copies says how often it stands in ``risk_features``."""
     as_of_d = to_date_value(as_of)
     holders = (
         subscriptions.where(F.col("customer_id").isNotNull())
@@ -100,15 +94,53 @@ def risk_features(
     # joining both months multiplies the copies.
     copies_cur = F.when(F.coalesce("has_current", F.lit(False)), F.col("k")).otherwise(F.lit(1))
     copies_prev = F.when(F.coalesce("has_previous", F.lit(False)), F.col("k")).otherwise(F.lit(1))
-    copies = (copies_cur * copies_prev).cast("int")
     return rows.select(
         "customer_id",
         "plan_id",
         "tenure_days",
         F.coalesce("current_usage", F.lit(0)).cast("long").alias("current_usage"),
         F.coalesce("previous_usage", F.lit(0)).cast("long").alias("previous_usage"),
-        F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy"),
-    ).drop("_copy")
+        copies_cur.alias("copies_current"),
+        copies_prev.alias("copies_previous"),
+    )
+
+
+def risk_features(
+    subscriptions: DataFrame,
+    usage_events: DataFrame,
+    support_tickets: DataFrame | None = None,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Tenure and latest two months of usage for every 'Active' subscription.
+
+    ``latest`` is the greatest month in the usage signals over all customers
+    (even a partial or future month); ``previous`` is one month earlier.
+    Output multiplicity follows the repeated usage signals (see module notes).
+    ``support_tickets`` is accepted for symmetry with the usage signals and
+    not read.
+    """
+    rows = _features_with_copies(subscriptions, usage_events, support_tickets, as_of)
+    # One step per month: no array is longer than a customer's subscriptions.
+    for copies in ("copies_current", "copies_previous"):
+        rows = rows.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int"))))
+    return rows.drop("copies_current", "copies_previous")
+
+
+def risk_level_counts(
+    subscriptions: DataFrame,
+    usage_events: DataFrame,
+    support_tickets: DataFrame | None = None,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    **thresholds,
+) -> DataFrame:
+    """``risk_distribution`` of the risk segments, counted without making their copies."""
+    rows = score(_features_with_copies(subscriptions, usage_events, support_tickets, as_of), **thresholds)
+    copies = F.col("copies_current") * F.col("copies_previous")
+    return (
+        rows.groupBy("risk_level")
+        .agg(F.sum(copies).cast("long").alias("customer_count"))
+        .orderBy(F.desc("customer_count"), F.asc("risk_level"))
+    )
 
 
 def score(features: DataFrame, **thresholds) -> DataFrame:

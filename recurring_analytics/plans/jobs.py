@@ -301,7 +301,8 @@ def risk_segments_distinct(spark: SparkSession, tables_dir: str, as_of: AsOf = D
 
 def risk_distribution(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """Risk rows per level, largest first."""
-    return risk.risk_distribution(risk_segments(spark, tables_dir, as_of))
+    t = Tables(spark, tables_dir)
+    return risk.risk_level_counts(t.subscriptions, t.usage_events, as_of=as_of)
 
 
 # Data quality -------------------------------------------------------------

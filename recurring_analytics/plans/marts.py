@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.plans import jobs
-from recurring_analytics.sources.warehouse import work_area
+from recurring_analytics.sources.warehouse import work_area, write_and_swap
+
 
 def marts(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The five lazily defined marts by published name."""
@@ -57,9 +58,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
     counts = []
     for name, df in tables.items():
         obs = Observation(f"written_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{out_dir.rstrip('/')}/{name}"
-        )
+        write_and_swap(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
         counts.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, schema)
 

@@ -19,16 +19,8 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str, out_dir: str | Non
     target = (out_dir or work_area(spark, "quality")).rstrip("/")
     marked = quality.mark_failed_checks(Tables(spark, tables_dir))
     for name, rows in marked.items():
-        # Both outputs of a table come from one evaluation of its checks; a
-        # lost block is recomputed from the (deterministic) lineage.
-        rows.persist()
-        try:
-            quality.clean_rows(rows).write.mode("overwrite").parquet(f"{target}/clean/{name}")
-            quality.failed_checks(rows, name).write.mode("overwrite").parquet(
-                f"{target}/quarantine/{name}"
-            )
-        finally:
-            rows.unpersist()
+        quality.clean_rows(rows).write.mode("overwrite").parquet(f"{target}/clean/{name}")
+        quality.failed_checks(rows, name).write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
     return (
         spark.read.option("recursiveFileLookup", "true")
         .schema("table_name string, check_name string, row_key string")

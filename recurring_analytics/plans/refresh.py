@@ -7,6 +7,7 @@ reported as skipped. A table that fails to load does not fail the load step.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from pyspark.sql import types as T
 
 from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.plans import jobs
+from recurring_analytics.plans.marts import write_tables
 from recurring_analytics.plans.risk_job import run_risk_segmentation
 from recurring_analytics.sources.loader import full_refresh_load
 
+log = logging.getLogger(__name__)
+
 STEP_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -34,7 +38,11 @@ def end_to_end_refresh(
     export_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Run load, risk and forecast; return each step's status and row count."""
+    """Run load, risk and forecast; return each step's status and row count.
+
+    The forecast report is stored as the table ``forecast_report`` of the
+    warehouse. The log has the rows per risk level and the reason of a failure.
+    """
 
     def load() -> int:
         report = full_refresh_load(spark, raw_dir, warehouse_dir)
@@ -42,11 +50,15 @@ def end_to_end_refresh(
         return int(total or 0)
 
     def risk_step() -> int:
-        segments, _counts = run_risk_segmentation(spark, warehouse_dir, export_dir, as_of)
+        segments, counts = run_risk_segmentation(spark, warehouse_dir, export_dir, as_of)
+        # At most one row per risk level.
+        for row in counts.collect():
+            log.info("risk level %s: %d rows", row.risk_level, row.customer_count)
         return segments.count()
 
     def forecast_step() -> int:
-        return jobs.forecast_report(spark, warehouse_dir, as_of).count()
+        report = {"forecast_report": jobs.forecast_report(spark, warehouse_dir, as_of)}
+        return int(write_tables(spark, report, warehouse_dir).first()["row_count"])
 
     results = []
     failed = False
@@ -59,6 +71,7 @@ def end_to_end_refresh(
         try:
             results.append((name, order, "ok", step()))
         except Exception:
+            log.exception("step %s failed", name)
             failed = True
             results.append((name, order, "failed", None))
     return spark.createDataFrame(results, STEP_SCHEMA)

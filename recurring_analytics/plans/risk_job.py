@@ -35,7 +35,7 @@ def read_risk_export(spark: SparkSession, export_dir: str) -> DataFrame:
     columns when no export exists."""
     if not path_exists(spark, export_dir):
         return spark.createDataFrame([], EXPORT_SCHEMA)
-    typed, _rejects = read_csv_typed(spark, export_dir, EXPORT_SCHEMA)
+    typed, _rejects = read_csv_typed(spark, export_dir, EXPORT_SCHEMA, multi_line=True)
     return typed
 
 

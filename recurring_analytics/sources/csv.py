@@ -60,6 +60,12 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
     )
 
 
+def rejected(field: T.StructField) -> Column:
+    """Number of non-NULL texts of a column that its type cannot hold."""
+    text = F.col(field.name)
+    return F.count_if(text.isNotNull() & convert(text, field.dataType).isNull())
+
+
 def typed_from_text(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Select and convert the declared columns by name.
 
@@ -72,13 +78,7 @@ def typed_from_text(raw: DataFrame, schema: T.StructType) -> tuple[DataFrame, Da
         raise ValueError(f"columns missing from the header: {missing}")
     typed = raw.select([convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
     checks = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.count_if(F.col(f.name).isNotNull() & convert(F.col(f.name), f.dataType).isNull()).alias(
-                "rejected"
-            ),
-        )
-        for f in schema.fields
+        F.struct(F.lit(f.name).alias("column_name"), rejected(f).alias("rejected")) for f in schema.fields
     ]
     rejects = raw.agg(F.array(*checks).alias("r")).select(F.explode("r").alias("r")).select("r.*")
     return typed, rejects
@@ -91,16 +91,14 @@ def read_csv_typed(
     return typed_from_text(read_csv_text(spark, path, multi_line), schema)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Exploratory read: header plus types inferred from the text.
 
-    Inference costs an extra pass over the sampled data; lower
-    ``sampling_ratio`` on large exports.
+    Inference reads every row, so it costs an extra pass over the data.
     """
     return (
         spark.read.options(**READ_OPTIONS)
         .option("inferSchema", "true")
-        .option("samplingRatio", str(sampling_ratio))
         .csv(path)
     )
 

@@ -2,25 +2,31 @@
 
 The folder holds one headed CSV per table, named ``<table>.csv`` (a file or
 a folder of part files). Tables load parents first. Each table is read by
-header name into its declared schema and written with ``overwrite``, so a
+header name into its declared schema and swapped in after a complete write, so a
 second load of the same folder leaves identical tables and never duplicates
 rows. A table whose file is missing, or whose header lacks a declared
-column, is reported and its earlier copy is left untouched; later tables
-still load. Usage events are numbered ``event_id`` from 1 on every refresh.
+column, or whose data cannot be read, is reported and its earlier copy is left
+untouched; later tables still load. Text may hold line breaks, so Spark reads
+each file in one task: large exports should come as part files. The log says why
+a table failed and how many values of each column could not be converted. Usage events are numbered ``event_id`` from 1 on every refresh.
 Row counts come from an ``Observation`` on the write itself, not an extra
 pass over the data.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurring_analytics import schemas
 from recurring_analytics.operators.identifiers import usage_event_ids
-from recurring_analytics.sources.csv import read_csv_typed
-from recurring_analytics.sources.warehouse import path_exists
+from recurring_analytics.sources.csv import read_csv_text, rejected, typed_from_text
+from recurring_analytics.sources.warehouse import path_exists, write_and_swap
+
+log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -37,23 +43,27 @@ def load_table(spark: SparkSession, raw_dir: str, warehouse_dir: str, name: str)
     source = f"{raw_dir.rstrip('/')}/{name}.csv"
     if not path_exists(spark, source):
         return "missing", None
-    try:
-        typed, _rejects = read_csv_typed(spark, source, schemas.RAW_SCHEMAS[name])
-        if name == "usage_events":
-            typed = usage_event_ids(typed)
-        # Resolving the plan reads the header, so unreadable files fail here,
-        # before anything is written.
-        typed.schema
-    except Exception:
-        return "failed", None
+    schema = schemas.RAW_SCHEMAS[name]
     obs = Observation(f"rows_{name}")
     try:
-        typed.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{warehouse_dir.rstrip('/')}/{name}"
+        raw = read_csv_text(spark, source, multi_line=True)
+        counted = raw.observe(
+            obs,
+            F.count(F.lit(1)).alias("rows"),
+            *(rejected(f).alias(f"rejected_{f.name}") for f in schema.fields if f.name in raw.columns),
         )
+        typed, _ = typed_from_text(counted, schema)
+        if name == "usage_events":
+            typed = usage_event_ids(typed)
+        write_and_swap(typed, f"{warehouse_dir.rstrip('/')}/{name}")
     except Exception:
+        log.exception("table %s was not loaded from %s", name, source)
         return "failed", None
-    return "loaded", int(obs.get["rows"])
+    found = obs.get
+    for field in schema.fields:
+        if found[f"rejected_{field.name}"]:
+            log.warning("%s.%s: %d values could not be converted", name, field.name, found[f"rejected_{field.name}"])
+    return "loaded", int(found["rows"])
 
 
 def full_refresh_load(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> DataFrame:

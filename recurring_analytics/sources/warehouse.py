@@ -29,6 +29,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and is a folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def write_and_swap(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet to a new folder, then put it in the place of ``path``.
+
+    A failed write leaves the earlier table as it was. The replaced table
+    moves to ``_replaced`` beside it, where Spark's readers do not look, and is
+    never deleted here.
+    """
+    spark = rows.sparkSession
+    folder, _, name = path.rstrip("/").rpartition("/")
+    mark = uuid.uuid4().hex
+    staged, replaced = f"{folder}/_staged/{name}-{mark}", f"{folder}/_replaced/{name}-{mark}"
+    rows.write.parquet(staged)
+    fs, target = _hadoop_path(spark, path.rstrip("/"))
+    (_, new), (_, old) = _hadoop_path(spark, staged), _hadoop_path(spark, replaced)
+    earlier = fs.exists(target)
+    if earlier:
+        fs.mkdirs(old.getParent())
+        if not fs.rename(target, old):
+            raise OSError(f"{path} could not be set aside")
+    if not fs.rename(new, target):
+        if earlier:
+            fs.rename(old, target)
+        raise OSError(f"{staged} could not be put in the place of {path}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside folder ``path`` (empty if absent)."""
     fs, hpath = _hadoop_path(spark, path)
@@ -65,7 +96,8 @@ def read_table(
     reader = spark.read.schema(schema)
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
         try:
-            return reader.parquet(candidate)
+            # A table in partition folders has their column besides the declared ones.
+            return reader.parquet(candidate).select(*schema.fieldNames())
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise

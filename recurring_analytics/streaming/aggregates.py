@@ -10,6 +10,8 @@ stopped, without losing or double counting rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,72 +21,67 @@ from pyspark.sql.streaming import StreamingQuery
 from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.functions.dates import month_start, to_date_value
 from recurring_analytics.operators.usage import usage_signals_from_monthly
-from recurring_analytics.sources.warehouse import path_exists, read_table, work_area
+from recurring_analytics.sources.warehouse import child_names, path_exists, read_table, work_area
 from recurring_analytics.streaming.sources import stream_table
 
 
-TOUCHED = "_touched_at"
+def _add_version(path: str, schema: T.StructType, keys: tuple[str, ...], finish=None):
+    """foreachBatch function that stores a new version of every month a batch changed.
 
-
-def _stamped(rows: DataFrame) -> DataFrame:
-    """Tag rows with their batch's timestamp.
-
-    In a streaming query ``current_timestamp()`` is the batch's timestamp,
-    recorded in the checkpoint and reused when a batch is replayed.
+    The batch holds the changed keys only. Their months are written to
+    ``batch=<id>``, with the unchanged rows of those months taken from the
+    newest earlier version. A replayed batch reads the same earlier versions
+    and replaces its own folder, so restarts and clock changes do not matter.
     """
-    return rows.withColumn(TOUCHED, F.current_timestamp())
-
-
-def _touched_at() -> F.Column:
-    """Per-key marker of the last batch that changed the key."""
-    return F.max(TOUCHED).alias(TOUCHED)
-
 
-def _rewrite_touched_months(path: str, finish=None):
-    """foreachBatch function replacing only the month partitions touched by the batch.
-
-    The batch holds every key (complete output), so a touched month's rows
-    come whole from the state: the rewrite never reads the table it replaces,
-    and a replayed batch writes the same partitions again.
-    """
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            latest = batch.agg(F.max(TOUCHED).alias("t"))
-            touched = (
-                batch.join(latest, batch[TOUCHED] == latest["t"], "left_semi")
-                .select("month_date")
-                .distinct()
-            )
-            rows = batch.join(touched, batch["month_date"].eqNullSafe(touched["month_date"]), "left_semi")
-            out = finish(rows.drop(TOUCHED)) if finish else rows.drop(TOUCHED)
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month_date")
-                .parquet(path)
-            )
-        finally:
-            batch.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staged = f"{path.rstrip('/')}/_changed/batch_{batch_id}"
+        batch.write.mode("overwrite").parquet(staged)
+        changed = spark.read.schema(batch.schema).parquet(staged)
+        same = lambda left, right, names: reduce(and_, (left[c].eqNullSafe(right[c]) for c in names))
+        earlier = latest_versions(spark, path, schema, before=batch_id)
+        months = changed.select("month_date").distinct()
+        earlier = earlier.join(months, same(earlier, months, ["month_date"]), "left_semi")
+        kept = earlier.join(changed, same(earlier, changed, keys), "left_anti")
+        rows = (finish(changed) if finish else changed).select(*schema.fieldNames())
+        out = rows.unionByName(kept).write.mode("overwrite").partitionBy("month_date")
+        out.parquet(f"{path.rstrip('/')}/batch={batch_id}")
 
     return write
 
 
-def _start(aggregated: DataFrame, output_dir: str, checkpoint_dir: str, finish=None, trigger=None) -> StreamingQuery:
+def _start(
+    aggregated: DataFrame, output_dir: str, checkpoint_dir: str, schema: T.StructType, keys=("customer_id", "month_date"), finish=None, trigger=None
+) -> StreamingQuery:
     writer = (
-        aggregated.writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_rewrite_touched_months(output_dir, finish))
+        .foreachBatch(_add_version(output_dir, schema, keys, finish))
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-def _result(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, output_dir):
+def latest_versions(spark: SparkSession, output_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """A stream's result: the newest complete version of each month, or that before a batch."""
+    folders = [
+        f"{output_dir.rstrip('/')}/{name}"
+        for name in child_names(spark, output_dir)
+        if name.startswith("batch=")
+        and (before is None or int(name[len("batch=") :]) < before)
+        and path_exists(spark, f"{output_dir.rstrip('/')}/{name}/_SUCCESS")
+    ]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(output_dir).select(*schema.fieldNames())
+    versions = (
+        spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+        .option("basePath", output_dir)
+        .parquet(*folders)
+    )
+    newest = versions.groupBy(F.col("month_date").alias("month")).agg(F.max("batch").alias("newest"))
+    current = versions["month_date"].eqNullSafe(newest["month"]) & (versions["batch"] == newest["newest"])
+    return versions.join(F.broadcast(newest), current, "left_semi").select(*schema.fieldNames())
 
 
 USAGE_SCHEMA = T.StructType(
@@ -102,11 +99,11 @@ TICKETS_SCHEMA = T.StructType(
         T.StructField("ticket_count", T.LongType()),
     ]
 )
-REVENUE_SCHEMA = T.StructType(
+BILLED_SCHEMA = T.StructType(
     [
-        T.StructField("customer_id", T.StringType()),
+        T.StructField("subscription_id", T.StringType()),
         T.StructField("month_date", T.DateType()),
-        T.StructField("current_mrr", T.DecimalType(20, 2)),
+        T.StructField("amount", T.DecimalType(20, 2)),
     ]
 )
 SIGNALS_SCHEMA = T.StructType(
@@ -124,39 +121,47 @@ SIGNALS_SCHEMA = T.StructType(
 
 def start_monthly_usage(events: DataFrame, output_dir: str, checkpoint_dir: str, trigger=None) -> StreamingQuery:
     """Events and summed actions per customer month, late events included."""
-    agg = _stamped(events).groupBy("customer_id", month_start("event_date").alias("month_date")).agg(
+    agg = events.groupBy("customer_id", month_start("event_date").alias("month_date")).agg(
         F.count(F.lit(1)).alias("total_login_events"),
         F.sum("usage_count").cast("long").alias("total_feature_actions"),
-        _touched_at(),
     )
-    return _start(agg, output_dir, checkpoint_dir, trigger=trigger)
+    return _start(agg, output_dir, checkpoint_dir, USAGE_SCHEMA, trigger=trigger)
 
 
 def start_monthly_tickets(tickets: DataFrame, output_dir: str, checkpoint_dir: str, trigger=None) -> StreamingQuery:
     """Tickets per customer month, tickets of any age included."""
-    agg = _stamped(tickets).groupBy("customer_id", month_start("ticket_date").alias("month_date")).agg(
-        F.count(F.lit(1)).alias("ticket_count"), _touched_at()
+    agg = tickets.groupBy("customer_id", month_start("ticket_date").alias("month_date")).agg(
+        F.count(F.lit(1)).alias("ticket_count")
     )
-    return _start(agg, output_dir, checkpoint_dir, trigger=trigger)
+    return _start(agg, output_dir, checkpoint_dir, TICKETS_SCHEMA, trigger=trigger)
 
 
 def start_monthly_revenue(
     invoices: DataFrame,
-    subscriptions: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
     trigger=None,
 ) -> StreamingQuery:
-    """Gross invoiced amount per customer month up to ``as_of``; invoices are
-    joined to the static subscriptions as they arrive."""
-    billed = invoices.where(F.col("invoice_date") <= F.lit(to_date_value(as_of))).join(
-        subscriptions.select("subscription_id", "customer_id"), "subscription_id"
+    """Gross invoiced amount per subscription and month up to ``as_of``.
+
+    ``read_monthly_revenue`` attaches the customers, so that no raw invoice is
+    joined within the stream.
+    """
+    billed = invoices.where(F.col("invoice_date") <= F.lit(to_date_value(as_of)))
+    agg = billed.groupBy("subscription_id", month_start("invoice_date").alias("month_date")).agg(
+        F.sum("amount").cast("decimal(20,2)").alias("amount")
     )
-    agg = _stamped(billed).groupBy("customer_id", month_start("invoice_date").alias("month_date")).agg(
-        F.sum("amount").cast("decimal(20,2)").alias("current_mrr"), _touched_at()
+    return _start(agg, output_dir, checkpoint_dir, BILLED_SCHEMA, keys=("subscription_id", "month_date"), trigger=trigger)
+
+
+def read_monthly_revenue(spark: SparkSession, output_dir: str, subscriptions: DataFrame) -> DataFrame:
+    """Customer monthly revenue from the stored amounts per subscription."""
+    billed = latest_versions(spark, output_dir, BILLED_SCHEMA)
+    owners = subscriptions.select("subscription_id", "customer_id")
+    return billed.join(owners, "subscription_id").groupBy("customer_id", "month_date").agg(
+        F.sum("amount").cast("decimal(20,2)").alias("current_mrr")
     )
-    return _start(agg, output_dir, checkpoint_dir, trigger=trigger)
 
 
 def start_usage_signals(
@@ -187,11 +192,10 @@ def start_usage_signals(
         F.lit(None).cast("long").alias("actions"),
         F.lit(1).cast("long").alias("tickets"),
     )
-    state = _stamped(usage_rows.unionByName(ticket_rows)).groupBy("customer_id", "month_date").agg(
+    state = usage_rows.unionByName(ticket_rows).groupBy("customer_id", "month_date").agg(
         F.sum("events").alias("events"),
         F.sum("actions").alias("actions"),
         F.sum("tickets").alias("tickets"),
-        _touched_at(),
     )
 
     def finish(batch: DataFrame) -> DataFrame:
@@ -204,7 +208,7 @@ def start_usage_signals(
         )
         return usage_signals_from_monthly(monthly, subscriptions)
 
-    return _start(state, output_dir, checkpoint_dir, finish=finish, trigger=trigger)
+    return _start(state, output_dir, checkpoint_dir, SIGNALS_SCHEMA, finish=finish, trigger=trigger)
 
 
 def _locations(spark: SparkSession, purpose: str, output_dir, checkpoint_dir):
@@ -226,7 +230,7 @@ def monthly_usage_stream(
     output_dir, checkpoint_dir = _locations(spark, "usage-stream", output_dir, checkpoint_dir)
     events = stream_table(spark, tables_dir, "usage_events", max_files_per_trigger)
     start_monthly_usage(events, output_dir, checkpoint_dir).awaitTermination()
-    return _result(spark, output_dir, USAGE_SCHEMA)
+    return latest_versions(spark, output_dir, USAGE_SCHEMA)
 
 
 def monthly_tickets_stream(
@@ -240,7 +244,7 @@ def monthly_tickets_stream(
     output_dir, checkpoint_dir = _locations(spark, "tickets-stream", output_dir, checkpoint_dir)
     tickets = stream_table(spark, tables_dir, "support_tickets", max_files_per_trigger)
     start_monthly_tickets(tickets, output_dir, checkpoint_dir).awaitTermination()
-    return _result(spark, output_dir, TICKETS_SCHEMA)
+    return latest_versions(spark, output_dir, TICKETS_SCHEMA)
 
 
 def monthly_revenue_stream(
@@ -255,8 +259,8 @@ def monthly_revenue_stream(
     output_dir, checkpoint_dir = _locations(spark, "revenue-stream", output_dir, checkpoint_dir)
     invoices = stream_table(spark, tables_dir, "invoices", max_files_per_trigger)
     subscriptions = read_table(spark, tables_dir, "subscriptions")
-    start_monthly_revenue(invoices, subscriptions, output_dir, checkpoint_dir, as_of).awaitTermination()
-    return _result(spark, output_dir, REVENUE_SCHEMA)
+    start_monthly_revenue(invoices, output_dir, checkpoint_dir, as_of).awaitTermination()
+    return read_monthly_revenue(spark, output_dir, subscriptions)
 
 
 def usage_signals_stream(
@@ -272,4 +276,4 @@ def usage_signals_stream(
     tickets = stream_table(spark, tables_dir, "support_tickets", max_files_per_trigger)
     subscriptions = read_table(spark, tables_dir, "subscriptions")
     start_usage_signals(events, tickets, subscriptions, output_dir, checkpoint_dir).awaitTermination()
-    return _result(spark, output_dir, SIGNALS_SCHEMA)
+    return latest_versions(spark, output_dir, SIGNALS_SCHEMA)

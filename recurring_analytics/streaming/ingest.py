@@ -1,7 +1,7 @@
 """Exactly-once append of streamed usage events with gap-free ids.
 
 Every micro-batch is numbered after the rows of all earlier batches and
-written to its own folder ``batch_<id>`` of the target, replacing any
+written to its own folder ``batch=<id>`` of the target, replacing any
 partial output of an earlier attempt of the same batch. A small ledger
 (``_ids/batch_<id>``: batch, first id, rows) records each finished batch;
 the next batch starts after the newest ledger entry below its own id, found
@@ -59,7 +59,7 @@ def _append_batch(target_dir: str):
         obs = Observation(f"ingest_{batch_id}")
         numbered = number_rows(batch.select(*schemas.USAGE_EVENTS_RAW.fieldNames()), "event_id", first)
         numbered.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            f"{target_dir.rstrip('/')}/batch_{batch_id:012d}"
+            f"{target_dir.rstrip('/')}/batch={batch_id}"
         )
         rows = int(obs.get["rows"])
         spark.createDataFrame([(int(batch_id), first, rows)], LEDGER_SCHEMA).write.mode(
@@ -83,11 +83,7 @@ def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
     """The ingested events table (empty with its schema before any batch)."""
     if not path_exists(spark, target_dir):
         return spark.createDataFrame([], schemas.USAGE_EVENTS)
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .schema(schemas.USAGE_EVENTS)
-        .parquet(target_dir)
-    )
+    return spark.read.schema(schemas.USAGE_EVENTS).parquet(target_dir).select(*schemas.USAGE_EVENTS.fieldNames())
 
 
 def usage_event_stream_ingest(

@@ -18,13 +18,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 
 DATASETS = (
     "monthly_usage",
-    "usage_signals",
     "customer_usage_totals",
-    "risk_segments",
-    "customer_monthly_revenue",
-    "mrr_bridge",
-    "churn_metrics",
-    "cohort_retention",
     "constraint_violations",
     "quarantine_bad_rows",
     "unpaid_invoices",

@@ -106,17 +106,16 @@ def test_late_event_rewrites_only_its_month(spark, tmp_path):
     frame(spark, "usage_events", first).write.parquet(f"{tables}/usage_events")
     aggregates.monthly_usage_stream(spark, tables, out, ckpt)
 
-    def files(month: str) -> set[str]:
-        folder = os.path.join(out, f"month_date={month}")
-        return {f for f in os.listdir(folder) if f.endswith(".parquet")}
-
-    jan, feb = files("2024-01-01"), files("2024-02-01")
-    late = [("c1", "export", dt.datetime(2024, 1, 20, 9), 10)]
+    late = [("c1", "export", dt.datetime(2024, 1, 20, 9), 5)]
     frame(spark, "usage_events", late).write.mode("append").parquet(f"{tables}/usage_events")
     result = aggregates.monthly_usage_stream(spark, tables, out, ckpt)
-    assert files("2024-02-01") == feb
-    assert files("2024-01-01") != jan
-    assert sorted(map(tuple, result.collect())) == [
-        ("c1", dt.date(2024, 1, 1), 2, 13),
-        ("c2", dt.date(2024, 2, 1), 1, 4),
+    versions = {name: set(os.listdir(os.path.join(out, name))) for name in os.listdir(out) if name.startswith("batch=")}
+    months = {name: {m for m in found if m.startswith("month_date=")} for name, found in versions.items()}
+    assert months == {
+        "batch=0": {"month_date=2024-01-01", "month_date=2024-02-01"},
+        "batch=1": {"month_date=2024-01-01"},
+    }
+    assert sorted((r.customer_id, r.total_login_events, r.total_feature_actions) for r in result.collect()) == [
+        ("c1", 2, 8),
+        ("c2", 1, 4),
     ]
