@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from recurring_analytics.llm.hashing import run_hashes, text_bytes
 
 #: Distinct pieces remembered in a Python worker before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_500_000
 
 _LETTER, _SPACE, _BREAK, _STOP, _SOLID, _REST = range(6)
 

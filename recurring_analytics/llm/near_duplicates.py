@@ -155,6 +155,11 @@ def _reaches(row: tuple, percent: int) -> bool:
 
 def _distinct_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct shingles of each text on end, their number per text, and a key per text."""
+    parts = [_shingles_of(part.column(0), words) for part in slices([pa.record_batch([texts], ["text"])], "text")]
+    return tuple(np.concatenate(columns) for columns in zip(*parts))
+
+
+def _shingles_of(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, bounds = ngram_hashes(*word_hashes(texts), words)
     sets = []
     for start, end in zip(bounds[:-1], bounds[1:]):
@@ -185,7 +190,7 @@ def _tokens_by_bucket(words: int, buckets: int):
     """Pack the shingles of many documents into one row per bucket of the hash space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 8 << 20):
             tokens, sizes, keys = _distinct_shingles(batch.column("text"), words)
             # Exact copies within the slice are packed once.
             first = np.zeros(len(keys), dtype=bool)

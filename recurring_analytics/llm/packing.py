@@ -52,7 +52,7 @@ def pack_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             ids, lengths = with_end(*encoder(tokenizer).encode(batch.column("text")), end_id)
             raw = memoryview(ids.astype("<u4").tobytes())
             begins = np.cumsum(lengths) - lengths

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from recurring_analytics.sources.warehouse import work_area
 
-#: Text handled at once inside a task, which bounds a Python worker's memory.
-SLICE_BYTES = 8 << 20
+#: Text handled at once inside a task. It bounds a Python worker's memory, and the arrays stay in the processor's cache.
+SLICE_BYTES = 1 << 20
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:

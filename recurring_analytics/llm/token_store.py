@@ -86,12 +86,13 @@ def write_tokens(
     ``tokenizer`` is a tokenizers file that every executor can read.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    ordered = texts.withColumn("tie", F.xxhash64("text"))
-    ordered = ordered.repartitionByRange(partitions(docs.sparkSession), "id", "tie").sortWithinPartitions("id", "tie")
+    # Ranges of the id alone, so that finding them does not read the texts.
+    ordered = texts.repartitionByRange(partitions(docs.sparkSession), "id").withColumn("tie", F.xxhash64("text"))
+    ordered = ordered.sortWithinPartitions("id", "tie")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, "text", 4 << 20)):
+        for number, batch in enumerate(slices(batches, "text", 2 << 20)):
             ids, lengths = with_end(*encoder(tokenizer).encode(batch.column("text")), end_id)
             levels, continues, ranks = pack_codes(ids)
             row = {
