@@ -7,9 +7,9 @@ The join compares only documents that can be similar enough:
 2. A document can only reach the threshold with a partner that shares one of
    its rarest shingles (as many as may be missing from the partner, plus one).
    Documents with the same such shingle form a tile, banded by set size.
-3. Within a tile every document is first compared with one pivot. What that
-   links needs no further comparison; documents of a tile that are still apart
-   are compared pair by pair.
+3. Within a tile every document is first compared with one pivot, and with two
+   others if need be. What that links needs no further comparison; documents of
+   a tile that are still apart are compared pair by pair.
 4. A comparison first bounds the overlap from above with hashed bitmaps whose
    width follows the set size, and then intersects the sorted arrays.
 
@@ -24,13 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recurring_analytics.llm.components import connected_components
 from recurring_analytics.llm.hashing import mix, ngram_hashes, word_hashes
 from recurring_analytics.llm.storage import partitions, slices, stored
 
+#: Further pivots tried for tiles that the first one leaves apart, before comparing pair by pair.
+PIVOT_ROUNDS = 2
+
 _LOW = np.uint64((1 << 48) - 1)
 
 
@@ -92,20 +95,28 @@ def _linked_sets(texts: DataFrame, percent: int, words: int) -> DataFrame:
         .withColumnRenamed("key", "a")
     )
     near = stored(_verified(first, sets, percent), "links")
-    # A document's label is its pivot, or its pivot's pivot: equal labels mean an existing connection.
-    over = near.select(F.col("a").alias("b"), F.col("b").alias("top"))
-    label = near.join(over, "b", "left").select(F.col("a").alias("key"), F.coalesce("top", "b").alias("label"))
-    marked = tiles.join(label, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    apart = marked.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    open_tiles = stored(marked.join(apart, "token", "left_semi").select("token", "key", "size", "label"), "tiles")
+    for attempt in range(PIVOT_ROUNDS):
+        open_tiles = _open_tiles(tiles, near)
+        # Another pivot for each tile links most of what the first one missed.
+        pivots = open_tiles.groupBy("token").agg(
+            F.min_by(F.struct("key", "size", "label"), F.struct(F.xxhash64("key", F.lit(attempt)), "key")).alias("pivot")
+        )
+        again = (
+            open_tiles.join(pivots, "token")
+            .where(F.col("label") != F.col("pivot.label"))
+            .where(_sizes_allow(percent, "size", "pivot.size"))
+            .groupBy("key", F.col("pivot.key").alias("b"))
+            .count()
+            .groupBy(F.col("key").alias("a"))
+            .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        )
+        near = stored(near.unionByName(_verified(again, sets, percent)), "links")
+    open_tiles = _open_tiles(tiles, near)
     left, right = open_tiles.alias("l"), open_tiles.alias("r")
     rest = (
         left.join(
             right,
-            F.expr(
-                "l.token = r.token and l.key < r.key and l.label <> r.label"
-                f" and 100L * l.size >= {percent}L * r.size and 100L * r.size >= {percent}L * l.size"
-            ),
+            F.expr("l.token = r.token and l.key < r.key and l.label <> r.label") & _sizes_allow(percent, "l.size", "r.size"),
         )
         .select(F.col("l.key").alias("a"), F.col("r.key").alias("b"))
         .distinct()
@@ -113,6 +124,20 @@ def _linked_sets(texts: DataFrame, percent: int, words: int) -> DataFrame:
     return connected_components(near.unionByName(_verified(rest, sets, percent)))
 
 
+def _sizes_allow(percent: int, one: str, other: str) -> Column:
+    """Whether sets of these sizes can reach the threshold at all."""
+    one, other = F.col(one).cast("long"), F.col(other).cast("long")
+    return (100 * one >= percent * other) & (100 * other >= percent * one)
+
+
+def _open_tiles(tiles: DataFrame, near: DataFrame) -> DataFrame:
+    """Rows of tiles whose documents the links so far leave in several components, with their component."""
+    known = connected_components(near).toDF("key", "label")
+    marked = tiles.join(known, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    apart = marked.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return stored(marked.join(apart, "token", "left_semi").select("token", "key", "size", "label"), "tiles")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar enough."""
     for column, test in (("bits", _may_reach), ("tokens", _reaches)):

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recurring_analytics.llm.storage import stored
 
@@ -99,6 +100,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _base32(digests: pa.Array) -> pa.Array:
     return pa.array([None if d is None else base64.b32encode(d).decode("ascii") for d in digests.to_pylist()], pa.string())
