@@ -132,20 +132,18 @@ def tagged_spans(texts: list[str | None], tagger: CharTagger) -> list[list[Span]
             middles = sorted({(s + d) // STRIDE for s in signs for d in (-STRIDE, 0, STRIDE)})
             for m in middles:
                 if 0 <= m * STRIDE < len(text):
-                    start = m * STRIDE - (WINDOW - STRIDE) // 2
-                    piece = char_classes(text[max(0, start) : start + WINDOW])
-                    window = np.zeros(WINDOW, np.int64)
-                    window[max(0, -start) : max(0, -start) + len(piece)] = piece
-                    windows.append(window)
-                    origin.append((number, m * STRIDE))
+                    start = max(0, m * STRIDE - (WINDOW - STRIDE) // 2)
+                    piece = char_classes(text[start : start + WINDOW])
+                    windows.append(np.pad(piece, (0, WINDOW - len(piece))))
+                    origin.append((number, m * STRIDE, start))
     found: list[list[Span]] = [[] for _ in texts]
-    own = slice((WINDOW - STRIDE) // 2, (WINDOW + STRIDE) // 2)
     joined: dict[int, list[tuple[int, int]]] = {}
     for first in range(0, len(windows), 512):
-        tags = tagger.decode(np.stack(windows[first : first + 512]))[:, own]
+        tags = tagger.decode(np.stack(windows[first : first + 512]))
         for row, place in zip(*np.nonzero(tags)):
-            number, start = origin[first + row]
-            joined.setdefault(number, []).append((start + int(place), (int(tags[row, place]) - 1) // 2))
+            number, own, start = origin[first + row]
+            if own <= start + place < own + STRIDE:
+                joined.setdefault(number, []).append((start + int(place), (int(tags[row, place]) - 1) // 2))
     for number, marks in joined.items():
         begin, end, kind = marks[0][0], marks[0][0], marks[0][1]
         for place, tag in [*marks, (len(texts[number]) + 2, -1)]:

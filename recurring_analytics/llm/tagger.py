@@ -111,7 +111,7 @@ class CharTagger:
             out[f"{side}_in"], out[f"{side}_state"] = into, again
         return out
 
-    def train(self, windows: np.ndarray, tags: np.ndarray, steps: int = 200, batch: int = 64, rate: float = 0.02, seed: int = 0) -> None:
+    def train(self, windows: np.ndarray, tags: np.ndarray, steps: int = 200, batch: int = 64, rate: float = 0.05, seed: int = 0) -> None:
         """Fit the weights with Adam on random batches."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
