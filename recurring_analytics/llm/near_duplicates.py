@@ -7,9 +7,12 @@ The join compares only documents that can be similar enough:
 2. A document can only reach the threshold with a partner that shares one of
    its rarest shingles (as many as may be missing from the partner, plus one).
    Documents with the same such shingle form a tile, banded by set size.
-3. Within a tile every document is first compared with one pivot, and with two
-   others if need be. What that links needs no further comparison; documents of
-   a tile that are still apart are compared pair by pair.
+   It leaves out those that have too few shingles from there on, in the order
+   by rarity, for the overlap that even its smallest document asks for.
+3. Within a tile every document is first compared with one pivot, the document
+   with the fewest shingles of its own, and with another if need be. What that
+   links needs no further comparison. Documents of a tile that are still apart
+   are compared pair by pair, where sizes and remaining shingles allow a link.
 4. A comparison first bounds the overlap from above with hashed bitmaps whose
    width follows the set size, and then intersects the sorted arrays.
 
@@ -32,7 +35,8 @@ from recurring_analytics.llm.hashing import mix, ngram_hashes, word_hashes
 from recurring_analytics.llm.storage import partitions, slices, stored
 
 #: Further pivots tried for tiles that the first one leaves apart, before comparing pair by pair.
-PIVOT_ROUNDS = 2
+#: Each costs a pass over the links.
+PIVOT_ROUNDS = 1
 
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -83,8 +87,21 @@ def _linked_sets(texts: DataFrame, percent: int, words: int) -> DataFrame:
         ),
         "sets",
     )
-    tiles = sets.select("key", "size", F.floor(F.log(F.col("size")) / F.log(F.lit(100 / percent + 1e-9))).alias("band") if percent < 100 else F.col("size").alias("band"), F.explode("rare").alias("token"))
-    pivots = tiles.groupBy("token", "band").agg(F.min("key").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    band = F.floor(F.log("size") / F.log(F.lit(100 / percent))) if percent < 100 else F.col("size")
+    # Tokens of its own tell how far a copy has moved from what its group has in common.
+    own = (F.col("size") - F.col("shared")) / F.col("size")
+    tiles = sets.select("key", "size", "shared", own.alias("own"), band.alias("band"), F.posexplode("rare").alias("place", "token"))
+    # Two sets that first meet in a token, by rarity, share no more than either has from there on. A document
+    # that has too few left even for the smallest one of a tile has no partner there.
+    tiles = tiles.withColumn("left", F.col("shared") - F.col("place")).drop("shared", "place")
+    smallest = tiles.groupBy("token").agg(F.min("size").alias("smallest"), F.count("*").alias("n")).where("n > 1")
+    tiles = tiles.join(smallest.drop("n"), "token").where(_leaves_enough(percent, "left", "size", "smallest"))
+    tiles = stored(tiles.drop("smallest"), "tiles")
+    pivots = (
+        tiles.groupBy("token", "band")
+        .agg(F.min_by("key", F.struct("own", "key")).alias("pivot"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
     first = (
         tiles.join(pivots, ["token", "band"])
         .where("key <> pivot")
@@ -97,9 +114,10 @@ def _linked_sets(texts: DataFrame, percent: int, words: int) -> DataFrame:
     near = stored(_verified(first, sets, percent), "links")
     for attempt in range(PIVOT_ROUNDS):
         open_tiles = _open_tiles(tiles, near)
-        # Another pivot for each tile links most of what the first one missed.
+        # Another central document of each tile, from a different quarter each time, links most of what the first one missed.
+        others = F.pmod(F.xxhash64("key", F.lit(attempt)), F.lit(4)) > 0
         pivots = open_tiles.groupBy("token").agg(
-            F.min_by(F.struct("key", "size", "label"), F.struct(F.xxhash64("key", F.lit(attempt)), "key")).alias("pivot")
+            F.min_by(F.struct("key", "size", "label"), F.struct(others, "own", "key")).alias("pivot")
         )
         again = (
             open_tiles.join(pivots, "token")
@@ -116,7 +134,10 @@ def _linked_sets(texts: DataFrame, percent: int, words: int) -> DataFrame:
     rest = (
         left.join(
             right,
-            F.expr("l.token = r.token and l.key < r.key and l.label <> r.label") & _sizes_allow(percent, "l.size", "r.size"),
+            F.expr("l.token = r.token and l.key < r.key and l.label <> r.label")
+            & _sizes_allow(percent, "l.size", "r.size")
+            & _leaves_enough(percent, "l.left", "l.size", "r.size")
+            & _leaves_enough(percent, "r.left", "l.size", "r.size"),
         )
         .select(F.col("l.key").alias("a"), F.col("r.key").alias("b"))
         .distinct()
@@ -130,12 +151,17 @@ def _sizes_allow(percent: int, one: str, other: str) -> Column:
     return (100 * one >= percent * other) & (100 * other >= percent * one)
 
 
+def _leaves_enough(percent: int, left: str, one: str, other: str) -> Column:
+    """Whether so many common tokens suffice for the overlap that sets of these sizes need."""
+    return (100 + percent) * F.col(left).cast("long") >= percent * (F.col(one).cast("long") + F.col(other))
+
+
 def _open_tiles(tiles: DataFrame, near: DataFrame) -> DataFrame:
     """Rows of tiles whose documents the links so far leave in several components, with their component."""
     known = connected_components(near).toDF("key", "label")
     marked = tiles.join(known, "key", "left").withColumn("label", F.coalesce("label", "key"))
     apart = marked.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return stored(marked.join(apart, "token", "left_semi").select("token", "key", "size", "label"), "tiles")
+    return stored(marked.join(apart, "token", "left_semi").select("token", "key", "size", "left", "own", "label"), "open-tiles")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
