@@ -1,11 +1,9 @@
 """Remove passages that several documents share, keeping the first copy.
 
-Lines are grouped into chunks whose ends follow from the lines themselves: a
-chunk ends where a rolling hash over the last two lines has a certain value,
-and around long lines. A shared passage is thus cut alike in every document, no
-matter what stands around it, but for its ends, which are matched as the last
-lines of one chunk and the first lines of another. Chunks with equal hashes are
-compared byte by byte before anything is removed.
+From every line starts a shortest run of whole lines with enough words, and at
+every line ends one. Together these runs cover each line of every longer
+passage, so two documents share a passage exactly where they share such runs.
+Runs with equal hashes are compared line by line before anything is removed.
 """
 
 from __future__ import annotations
@@ -26,19 +24,16 @@ _FACTOR = np.uint64(0x9FB21C651E98DF25)
 def remove_shared_passages(
     docs: DataFrame,
     least_words: int = 50,
-    least_piece: int = 12,
-    mean_lines: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The documents without passages of whole lines that an earlier document has.
 
-    Matched pieces have ``least_piece`` words or more, and adjoining ones are
-    removed together if they have ``least_words`` words or more in all. Of the
-    documents that hold a piece, the one with the smallest id (a null id comes
-    last) keeps it. Repeats within one document stay. Rows equal in id and text
-    count as one document and keep the same text. Null and empty texts are
-    returned as they are.
+    A passage has ``least_words`` words or more, which may be spread over any
+    number of lines; empty lines do not count. Of the documents that hold it, the
+    one with the smallest id (a null id comes last) keeps it. Repeats within one
+    document stay. Rows equal in id and text count as one document and keep the
+    same text. Null and empty texts are returned as they are.
 
     Adds ``removed_words`` (replacing a column of that name); a document whose
     every line was shared is left with an empty text.
@@ -48,7 +43,7 @@ def remove_shared_passages(
         row.alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
     )
     pieces = stored(
-        texts.mapInArrow(_pieces(least_piece, mean_lines), "key long, row long, id long, start int, end int"), "pieces"
+        texts.mapInArrow(_pieces(least_words), "key long, row long, id long, start int, end int"), "pieces"
     )
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "start", "end")
     shared = (
@@ -58,13 +53,10 @@ def remove_shared_passages(
         .select("key", "first")
     )
     later = pieces.join(shared, "key").where("row <> first.row")
-    # Of nested pieces the longest will do.
-    repeats = stored(
-        later.groupBy("row", "start").agg(F.max_by(F.struct("end", "key", "first"), F.struct("end", "key")).alias("piece"))
-        .select("row", "start", "piece.*"),
-        "repeats",
-    )
-    origins = repeats.select(F.col("first.row").alias("row"), "key", F.col("first.start").alias("start"), F.col("first.end").alias("end")).distinct()
+    origin = [F.col(f"first.{name}").alias(f"from_{name}") for name in ("row", "start", "end")]
+    places = later.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end", "key", *origin))).alias("pieces"))
+    repeats = stored(places.mapInArrow(_covering, "row long, start int, end int, key long, from_row long, from_start int, from_end int"), "repeats")
+    origins = repeats.select(F.col("from_row").alias("row"), "key", F.col("from_start").alias("start"), F.col("from_end").alias("end")).distinct()
     concerned = broadcast_if_small(stored(repeats.select("row").union(origins.select("row")).distinct(), "rows"))
     sources = stored(texts.join(concerned, "row", "left_semi").dropDuplicates(["row"]).select("row", "text"), "sources")
     copies = sources.join(origins, "row").select(
@@ -72,7 +64,7 @@ def remove_shared_passages(
     )
     cuts = repeats.join(copies, "key").groupBy("row").agg(F.collect_list(F.struct("start", "end", "copy")).alias("cuts"))
     changed = stored(
-        sources.join(cuts, "row").mapInArrow(_without(least_words), "row long, new_text string, removed long").where("removed > 0"),
+        sources.join(cuts, "row").mapInArrow(_without, "row long, new_text string, removed long").where("removed > 0"),
         "changed",
     )
     out = docs.withColumn("__row", row).join(
@@ -85,8 +77,8 @@ def remove_shared_passages(
     )
 
 
-def _pieces(least_piece: int, mean_lines: int):
-    """Whole chunks, and their first and last lines, with a hash of their lines and their place in bytes."""
+def _pieces(least_words: int):
+    """The shortest runs of lines with enough words, with a hash of their lines and their place in bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -102,10 +94,7 @@ def _pieces(least_piece: int, mean_lines: int):
             ends = np.minimum(following, offsets[doc + 1])
             word_starts, _, _ = words_in(data, offsets, SPACE_SEPARATORS, False)
             words = np.searchsorted(word_starts, ends) - np.searchsorted(word_starts, starts)
-            first, last = chunk_ranges(lines, doc, words, mean_lines)
-            total = np.append(0, np.cumsum(words))
-            keep = total[last + 1] - total[first] >= least_piece
-            first, last = first[keep], last[keep]
+            first, last = shortest_runs(words, doc, least_words)
             rows = pa.array(doc[first])
             yield pa.record_batch(
                 {
@@ -120,22 +109,19 @@ def _pieces(least_piece: int, mean_lines: int):
     return run
 
 
-def chunk_ranges(
-    lines: np.ndarray, doc: np.ndarray, words: np.ndarray, mean_lines: int, long_line: int = 40
-) -> tuple[np.ndarray, np.ndarray]:
-    """First and last line of every chunk, and of every run of lines at either end of a chunk."""
-    count = len(lines)
-    rolled = mix(lines * _FACTOR + np.append(np.uint64(0), lines[:-1]))
-    ends = (rolled % np.uint64(mean_lines) == 0) | (words >= long_line)
-    ends[:-1] |= (doc[1:] != doc[:-1]) | (words[1:] >= long_line)
-    ends[-1] = True
-    last = np.flatnonzero(ends)
-    first = np.append(0, last[:-1] + 1)
-    index = np.arange(count)
-    of = np.repeat(np.arange(len(last)), last - first + 1)
-    # From each line to its chunk's end, and from the chunk's start to each line but the last.
-    inner = ~ends
-    return np.concatenate([index, first[of][inner]]), np.concatenate([last[of], index[inner]])
+def shortest_runs(words: np.ndarray, doc: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last line of the shortest run with enough words from every line on, and up to every line."""
+    index = np.arange(len(words))
+    total = np.append(0, np.cumsum(words))
+    until = np.searchsorted(total, total[:-1] + least_words) - 1
+    since = np.searchsorted(total, total[1:] - least_words, side="right") - 1
+    forward = until < len(words)
+    forward[forward] = doc[until[forward]] == doc[forward]
+    backward = since >= 0
+    backward[backward] = doc[since[backward]] == doc[backward]
+    # A run that is the shortest both ways counts once.
+    backward[backward] = until[since[backward]] != index[backward]
+    return np.concatenate([index[forward], since[backward]]), np.concatenate([until[forward], index[backward]])
 
 
 def _range_hashes(lines: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -146,22 +132,51 @@ def _range_hashes(lines: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.
     return mix((sums[last + 1] - sums[first]) * steps(inverse)[first] + (last - first).astype(np.uint64))
 
 
-def _without(least_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = [], []
-            for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
-                raw = text.encode("utf-8")
-                kept, gone = cut_out(raw, [(c["start"], c["end"]) for c in cuts if raw[c["start"] : c["end"]] == c["copy"]], least_words)
-                texts.append(kept.decode("utf-8"))
-                removed.append(gone)
-            yield pa.record_batch({"row": batch.column("row"), "new_text": pa.array(texts, pa.string()), "removed": pa.array(removed, pa.int64())})
-
-    return run
-
-
-def cut_out(raw: bytes, ranges: list[tuple[int, int]], least_words: int) -> tuple[bytes, int]:
-    """The text without those ranges that, joined over line breaks, have enough words; and the words removed."""
+def _covering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each text's pieces, sorted by place, as few as cover the same lines."""
+    for batch in batches:
+        lists = batch.column("pieces")
+        pieces = lists.flatten()
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        chosen = pa.array(cover(owner, pieces.field("start").to_numpy(), pieces.field("end").to_numpy()), pa.int64())
+        fields = ("start", "end", "key", "from_row", "from_start", "from_end")
+        picked = pieces.take(chosen)
+        yield pa.record_batch({"row": batch.column("row").take(pa.array(owner).take(chosen))} | {f: picked.field(f) for f in fields})
+
+
+def cover(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+    """Numbers of the fewest ranges, given by owner and start, that cover what all of an owner's ranges cover."""
+    chosen: list[int] = []
+    text, covered, best, reach = -1, -1, -1, -1
+    for number, (own, start, end) in enumerate(zip(owner.tolist(), starts.tolist(), ends.tolist())):
+        if best >= 0 and (own != text or start > covered):
+            chosen.append(best)
+            covered, best = reach, -1
+        if own != text or start > covered:
+            text, covered, reach = own, start, start
+        if end > reach:
+            best, reach = number, end
+    return chosen + [best] * (best >= 0)
+
+
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, removed = [], []
+        for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
+            raw = text.encode("utf-8")
+            kept, gone = cut_out(raw, [(c["start"], c["end"]) for c in cuts if _same_lines(raw[c["start"] : c["end"]], c["copy"])])
+            texts.append(kept.decode("utf-8"))
+            removed.append(gone)
+        yield pa.record_batch({"row": batch.column("row"), "new_text": pa.array(texts, pa.string()), "removed": pa.array(removed, pa.int64())})
+
+
+def _same_lines(one: bytes, other: bytes) -> bool:
+    """Whether two passages are equal but for empty lines."""
+    return one == other or [*filter(None, one.split(b"\n"))] == [*filter(None, other.split(b"\n"))]
+
+
+def cut_out(raw: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """The text without those ranges, and the words removed."""
     joined: list[list[int]] = []
     for start, end in sorted(ranges):
         if joined and not raw[joined[-1][1] : start].strip(b"\n"):
@@ -170,11 +185,9 @@ def cut_out(raw: bytes, ranges: list[tuple[int, int]], least_words: int) -> tupl
             joined.append([start, end])
     kept, at, gone = [], 0, 0
     for start, end in joined:
-        words = len(raw[start:end].split())
-        if words >= least_words:
-            kept.append(raw[at:start])
-            gone += words
-            # The passage's line break goes with it.
-            at = end + (raw[end : end + 1] == b"\n")
+        kept.append(raw[at:start])
+        gone += len(raw[start:end].split())
+        # The passage's line break goes with it.
+        at = end + (raw[end : end + 1] == b"\n")
     kept.append(raw[at:])
     return b"".join(kept), gone

@@ -87,6 +87,21 @@ def test_shared_passages_stay_once(spark):
         assert rows[i].removed_words >= 50 and rows[i].text.startswith(texts[i].split("\n")[0])
 
 
+def test_shared_passages_of_any_shape_are_cut_exactly(spark):
+    texts, expected = [], []
+    for _ in range(150):
+        lines = [prose(PROSE.randint(1, 45)) for _ in range(PROSE.randint(1, 12))]
+        while sum(len(line.split()) for line in lines) < 50:
+            lines.append(prose(PROSE.randint(1, 45)))
+        before, after = prose(PROSE.randint(1, 30)), prose(PROSE.randint(1, 30))
+        texts += ["\n".join([prose(9), *lines, prose(9)]), "\n".join([before, *lines, after])]
+        expected += [texts[-2], f"{before}\n{after}"]
+    short = "\n".join([prose(24), prose(25)])
+    texts += [f"{prose(5)}\n{short}\n{prose(5)}" for _ in range(2)]
+    rows = {r.doc_id: r.text for r in passages.remove_shared_passages(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected + texts[-2:]
+
+
 def test_quality_selection_drops_marked_documents(spark):
     # Made-up bad documents carry one of two words that good ones never have.
     texts = [prose(40) + (" awful dreadful" if i % 4 == 0 else "") for i in range(1200)]
