@@ -102,6 +102,14 @@ def test_shared_passages_of_any_shape_are_cut_exactly(spark):
     assert [rows[i] for i in range(len(texts))] == expected + texts[-2:]
 
 
+@pytest.mark.parametrize("counts", [[45, 5, 45], [8, 45], [6] * 10, [49, 1], [1] * 50])
+def test_short_lines_count_towards_a_shared_passage(spark, counts):
+    lines = [prose(count) for count in counts]
+    texts = [f"{prose(9)}\n{between.join(lines)}\n{prose(9)}" for between in ("\n", "\n", "\n\n")]
+    rows = {r.doc_id: r for r in passages.remove_shared_passages(table(spark, texts)).collect()}
+    assert [rows[i].removed_words for i in range(3)] == [0, sum(counts), sum(counts)]
+
+
 def test_quality_selection_drops_marked_documents(spark):
     # Made-up bad documents carry one of two words that good ones never have.
     texts = [prose(40) + (" awful dreadful" if i % 4 == 0 else "") for i in range(1200)]
