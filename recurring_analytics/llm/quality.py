@@ -53,7 +53,8 @@ def fit(
     labels is good if all of them say so; null labels are ignored. Feature counts
     of the corpus cover all documents. The number selected is that of documents
     above the weight which best separates the labelled ones, where losing a
-    good document counts ``loss_weight`` times. ``temperature`` scales the
+    good document counts ``loss_weight`` times; good documents are weighed for
+    this as if they were not among the labelled ones. ``temperature`` scales the
     noise: 1 samples by the weights as they are, 0 takes the highest ones.
     Without labels of both kinds every document is selected.
     """
@@ -72,10 +73,11 @@ def fit(
         counts[block] = np.frombuffer(raw, np.int64).reshape(2, _BLOCK)
     raw, wanted = counts.transpose(1, 0, 2).reshape(2, BUCKETS)
     model = ImportanceModel(_ratios(raw, wanted), temperature)
-    weights = stored(weigh(texts, model, "text").select("id", "log_weight", "noisy_weight"), "weights")
+    sums = {"log_weight": model.ratios, "unseen_weight": _ratios(raw, np.maximum(wanted - 1, 0))}
+    weights = stored(_weighed(texts, model.temperature, "text", sums).drop("text"), "weights")
     # Bounded by most_labels, repeated ids aside.
     known = docs.sparkSession.createDataFrame(labels)
-    judged = weights.join(F.broadcast(known), "id").groupBy("id").agg(F.first("log_weight").alias("w"), F.first("good").alias("good")).toArrow()
+    judged = weights.join(F.broadcast(known), "id").groupBy("id").agg(F.first(F.when(F.col("good"), F.col("unseen_weight")).otherwise(F.col("log_weight"))).alias("w"), F.first("good").alias("good")).toArrow()
     best = _separating_weight(judged["w"].to_numpy(), judged["good"].to_numpy().astype(bool), loss_weight)
     wanted_rows = weights.where(F.col("log_weight") >= float(best)).count()
     return ImportanceModel(model.ratios, temperature, kth_largest(weights, "noisy_weight", wanted_rows))
@@ -88,22 +90,28 @@ def weigh(docs: DataFrame, model: ImportanceModel, text_column: str = "text") ->
     from the text, so equal texts are selected alike and a repeated run gives
     the same selection.
     """
-    names = "log_weight", "noisy_weight", "selected"
+    weighed = _weighed(docs.drop("selected"), model.temperature, text_column, {"log_weight": model.ratios})
+    return weighed.withColumn("selected", F.col("noisy_weight") >= F.lit(float(model.cut)))
+
+
+def _weighed(docs: DataFrame, temperature: float, text_column: str, sums: dict[str, np.ndarray]) -> DataFrame:
+    """The documents with a column for each sum of feature ratios, and the first sum with noise as ``noisy_weight``."""
+    names = [*sums, "noisy_weight"]
     rows = docs.drop(*names).withColumn("__noise", F.xxhash64(F.col(text_column), F.lit(7)))
-    schema = T.StructType([*rows.drop("__noise").schema.fields, T.StructField(names[0], T.DoubleType()), T.StructField(names[1], T.DoubleType())])
+    schema = T.StructType([*rows.drop("__noise").schema.fields, *(T.StructField(name, T.DoubleType()) for name in names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
             doc, feature = features(batch.column(text_column))
-            weight = np.bincount(doc, model.ratios[feature], minlength=batch.num_rows)
+            weights = [np.bincount(doc, ratios[feature], minlength=batch.num_rows) for ratios in sums.values()]
             uniform = ((batch.column("__noise").to_numpy().view(np.uint64) >> np.uint64(11)) + 0.5) / 2.0**53
-            noisy = weight - model.temperature * np.log(-np.log(uniform))
+            noisy = weights[0] - temperature * np.log(-np.log(uniform))
             kept = [c for c in batch.schema.names if c != "__noise"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(weight), pa.array(noisy)], names=[*kept, *names[:2]]
+                [*(batch.column(c) for c in kept), *map(pa.array, weights), pa.array(noisy)], names=[*kept, *names]
             )
 
-    return rows.mapInArrow(run, schema).withColumn("selected", F.col("noisy_weight") >= F.lit(float(model.cut)))
+    return rows.mapInArrow(run, schema)
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,11 +170,10 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ratios(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log ratios of buckets whose count in the target differs from chance by four standard deviations."""
+    """Log ratios of all buckets, shrunk by how likely chance alone explains them: by half at three standard deviations."""
     expected = corpus * (target[0] / max(corpus[0], 1))
-    ratios = np.log((target + 1) / (expected + 1))
-    ratios[np.abs(target - expected) < 4 * np.sqrt(expected + 1)] = 0
-    return ratios.astype(np.float32)
+    evidence = (np.abs(target - expected) / (3 * np.sqrt(expected + 1))) ** 6
+    return (np.log((target + 1) / (expected + 1)) * evidence / (evidence + 1)).astype(np.float32)
 
 
 def _separating_weight(weights: np.ndarray, good: np.ndarray, loss_weight: float) -> float:

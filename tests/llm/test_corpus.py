@@ -121,6 +121,18 @@ def test_quality_selection_drops_marked_documents(spark):
     assert all(r.selected for r in quality.weigh(docs, quality.fit(docs, good.limit(0))).collect())
 
 
+@pytest.mark.parametrize("labels", [200, 400, 800])
+def test_quality_selection_works_with_few_labels(spark, labels):
+    # Made-up bad documents carry three of ten words that good ones never have.
+    bad = [f"awful{k}" for k in range(10)]
+    texts = [" ".join([prose(40), *(PROSE.sample(bad, 3) if i % 5 == 0 else [])]) for i in range(1600)]
+    docs = table(spark, texts)
+    good = spark.range(labels).select(F.col("id").alias("doc_id"), (F.col("id") % 5 != 0).alias("good"))
+    chosen = {r.doc_id: r.selected for r in quality.weigh(docs, quality.fit(docs, good)).collect()}
+    assert np.mean([not chosen[i] for i in range(800, 1600) if i % 5 == 0]) > 0.9
+    assert np.mean([chosen[i] for i in range(800, 1600) if i % 5]) > 0.9
+
+
 def test_rules_find_personal_data():
     text = "é a.b@c.example.com, 10.0.0.256 10.0.0.25 4111 1111-1111 1111 and +1 (555) 555-0100. x@y"
     found = [(kind, text[a:b]) for kind, a, b in personal_data.rule_spans(text)]
