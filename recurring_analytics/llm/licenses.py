@@ -43,11 +43,11 @@ def scan_licenses(
 
     Phrases must stand word for word. A notice is found where a block of text
     holds at least ``containment`` of its distinct words; blocks are twice as
-    long as the notice and overlap by half, so that no passage of its length
-    falls between two. The notices' words are ordered by their frequency in all
-    documents, rarest first: a document or block without any of the first few
-    words (as many as may be missing, plus one) is passed over, as is one that
-    is too short or whose first match comes too late in that order.
+    long as the notice, and one starts at each of its words in the text, so it
+    does not matter where a notice stands. The notices' words are ordered by
+    their frequency in all documents, rarest first: a document without any of
+    the first few words (as many as may be missing, plus one) is passed over, as
+    is one that has too few of them in all.
 
     Added columns (replacing any of the same name): ``n_words``; ``places``, a
     sorted array of (start, label) of all phrases, words counted from 0;
@@ -74,10 +74,10 @@ def scan_licenses(
     scores = []
     for label, notice in templates:
         tokens = sorted(set(notice), key=rank)
-        score = _containment(tokens, len(notice), containment)
+        score = _containment(tokens, 2 * len(notice), containment)
         scores.append(F.struct(F.lit(label).alias("label"), score.alias("score")))
     out = out.withColumn("places", F.array_sort(F.concat(*places))).withColumn(
-        "__scores", F.filter(F.array(*scores), lambda s: s["score"] > 0)
+        "__scores", F.filter(F.array(*scores), lambda s: s["score"] >= containment - 1e-9)
     )
     best = F.coalesce(F.array_max(F.transform("__scores", lambda s: s["score"])), F.lit(0.0))
     return (
@@ -101,18 +101,16 @@ def _phrase_places(label: str, phrase: list[str], rarest: str) -> Column:
 
 
 def _containment(tokens: list[str], length: int, least: float) -> Column:
-    """Highest share of the tokens, ordered by rarity, in any block; 0 if no block reaches ``least``."""
+    """Highest share of the tokens, ordered by rarity, in any block of that length; 0 for texts that cannot reach ``least``."""
     needed = math.ceil(least * len(tokens) - 1e-9)
-    prefix = _literal(tokens[: len(tokens) - needed + 1])
     in_order = _literal(tokens)
-    blocks = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("__words"), F.lit(1)), F.lit(length)),
-        lambda i: F.slice("__words", i, 2 * length),
+    shared = lambda words: F.size(F.array_intersect(in_order, words))
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size("__words") - 1), lambda i: F.array_contains(in_order, F.get("__words", i))
     )
-    near = F.filter(blocks, lambda b: (F.size(b) >= needed) & F.arrays_overlap(b, prefix))
-    shared = F.array_max(F.transform(near, lambda b: F.size(F.array_intersect(in_order, b))))
-    possible = (F.size("__words") >= needed) & F.arrays_overlap("__words", prefix)
-    return F.when(possible & (shared >= needed), shared / float(len(tokens))).otherwise(0.0)
+    best = F.array_max(F.transform(starts, lambda i: shared(F.slice("__words", i + 1, length))))
+    possible = F.arrays_overlap("__words", _literal(tokens[: len(tokens) - needed + 1])) & (shared(F.col("__words")) >= needed)
+    return F.when(possible, best / float(len(tokens))).otherwise(0.0)
 
 
 def _literal(words: list[str]) -> Column:

@@ -78,6 +78,17 @@ def test_license_phrases_and_notices(spark):
     assert rows[3].places == [] and rows[0].score == rows[10**6].score == 0.0
 
 
+def test_notices_with_inserted_words_are_found_anywhere(spark):
+    notices = {
+        "apache-2.0": "Licensed under the terms of the Apache License, Version 2.0",
+        "gpl-3.0": "Licensed under the terms of the GNU General Public License, version 3",
+        "cc-by-sa-4.0": "Licensed under the terms of CC BY-SA 4.0",
+    }
+    cases = [(label, f"{prose(before)} {notice} {prose(20)}") for label, notice in notices.items() for before in range(18)]
+    rows = {r.doc_id: r for r in licenses.scan_licenses(table(spark, [text for _, text in cases])).collect()}
+    assert [rows[i].notices for i in range(len(cases))] == [[label] for label, _ in cases]
+
+
 def test_shared_passages_stay_once(spark):
     passage = "\n".join(prose(14) for _ in range(5))
     texts = [f"{prose(9)}\n{passage}\n{prose(9)}" for _ in range(4)] + [prose(80)]
