@@ -34,10 +34,16 @@ def remove_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep one document of each near-duplicate group, that with the smallest id.
+
+    Rows with the same id but different texts are judged one by one.
+    """
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicate_groups(rows, "__row").select("__row", "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "__row")
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(F.min(place).alias("first"))
+    kept = kept.select("first.__row")
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from recurring_analytics.llm import decontamination, licenses, near_duplicates, packing, passages, personal_data
 from recurring_analytics.llm import quality, token_store, vector_search, web_archive
 from recurring_analytics.llm.encoding import PieceEncoder
@@ -58,6 +59,15 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, []).limit(0)).count() == 0
 
 
+def test_near_duplicates_go_by_row_where_ids_repeat(spark):
+    first, clean = prose(60), prose(60)
+    copy = f"{first} more"
+    rows = [(1, first), (2, copy), (2, clean), (2, clean), (3, f"{clean} more"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, first), (2, clean), (4, None)]
+
+
 def test_contamination_counts_words_inside_windows(spark):
     items = [prose(20), prose(5), None, ""]
     passage = " ".join(items[0].split()[3:17])
