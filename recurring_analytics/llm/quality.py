@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recurring_analytics.llm.hashing import SPACE_SEPARATORS, text_bytes, words_in
+from recurring_analytics.llm.hashing import SPACE_SEPARATORS, ngram_hashes, text_bytes, words_in
 from recurring_analytics.llm.storage import slices, stored
 
-#: Hash buckets of the models; bucket 0 counts documents.
-BUCKETS = 1 << 18
+#: Hash buckets of the models; bucket 0 counts documents, and the upper half is for pairs of words.
+BUCKETS = 1 << 19
+_PAIRS = BUCKETS // 2
 _BLOCK = 1 << 12
 _ALNUM = bytes([*range(48, 58), *range(65, 91), *range(97, 123)])
 _NOT_ALNUM = bytes(b for b in range(128) if b not in _ALNUM)
@@ -117,9 +118,9 @@ def _weighed(docs: DataFrame, temperature: float, text_column: str, sums: dict[s
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed features of each text: (text, bucket) pairs.
 
-    Features are words, runs of punctuation marks and, as the one sign of longer
-    n-grams that tells about quality in any language, a run of one to three
-    words that follows itself five times.
+    Features are words, pairs of adjoining words, runs of punctuation marks and,
+    as a sign of poor text in any language, a run of one to three words that
+    follows itself five times.
     """
     data, offsets = text_bytes(texts)
     count = len(offsets) - 1
@@ -128,8 +129,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         for kind, separators in enumerate((_NOT_ALNUM, _MARKS_END)):
             _, hashes, bounds = words_in(data, offsets, separators, kind == 0)
             owner = np.repeat(np.arange(count), np.diff(bounds))
-            pairs.append(owner * BUCKETS + 2 + ((hashes + np.uint64(kind)) % np.uint64(BUCKETS - 2)).astype(np.int64))
+            pairs.append(owner * BUCKETS + 2 + ((hashes + np.uint64(kind)) % np.uint64(_PAIRS - 2)).astype(np.int64))
             if kind == 0:
+                joined, joined_bounds = ngram_hashes(hashes, bounds, 2)
+                joined_owner = np.repeat(np.arange(count), np.diff(joined_bounds))
+                pairs.append(joined_owner * BUCKETS + _PAIRS + (joined % np.uint64(_PAIRS)).astype(np.int64))
                 pairs += [owner[p:][_repeats(hashes, owner, p)] * BUCKETS + 1 for p in (1, 2, 3)]
     distinct = np.unique(np.concatenate(pairs))
     return distinct // BUCKETS, distinct % BUCKETS
@@ -170,9 +174,14 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ratios(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Log ratios of all buckets, shrunk by how likely chance alone explains them: by half at three standard deviations."""
+    """Log ratios of all buckets, shrunk by how likely chance alone explains them.
+
+    They are halved at three standard deviations, and at four for pairs of
+    words, of which a text has many rare ones.
+    """
     expected = corpus * (target[0] / max(corpus[0], 1))
-    evidence = (np.abs(target - expected) / (3 * np.sqrt(expected + 1))) ** 6
+    halved_at = np.where(np.arange(BUCKETS) < _PAIRS, 3, 4)
+    evidence = (np.abs(target - expected) / (halved_at * np.sqrt(expected + 1))) ** 6
     return (np.log((target + 1) / (expected + 1)) * evidence / (evidence + 1)).astype(np.float32)
 
 

@@ -154,6 +154,19 @@ def test_quality_selection_works_with_few_labels(spark, labels):
     assert np.mean([chosen[i] for i in range(800, 1600) if i % 5]) > 0.9
 
 
+def test_quality_selection_knows_the_order_of_words(spark):
+    # Made-up good documents consist of fixed pairs of words; bad ones have the same words in any order.
+    couples = [prose(2) for _ in range(20)]
+    texts = []
+    for i in range(600):
+        words = " ".join(PROSE.sample(couples, 20)).split()
+        texts.append(" ".join(words if i % 4 else PROSE.sample(words, 40)))
+    docs = table(spark, texts)
+    good = spark.range(300).select(F.col("id").alias("doc_id"), (F.col("id") % 4 != 0).alias("good"))
+    chosen = {r.doc_id: r.selected for r in quality.weigh(docs, quality.fit(docs, good)).collect()}
+    assert np.mean([chosen[i] == (i % 4 != 0) for i in range(300, 600)]) > 0.97
+
+
 def test_rules_find_personal_data():
     text = "é a.b@c.example.com, 10.0.0.256 10.0.0.25 4111 1111-1111 1111 and +1 (555) 555-0100. x@y"
     found = [(kind, text[a:b]) for kind, a, b in personal_data.rule_spans(text)]
