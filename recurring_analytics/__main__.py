@@ -54,12 +54,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.command == "refresh":
-        from recurring_analytics.plans.refresh import end_to_end_refresh
+        from recurring_analytics.plans.refresh import run_refresh
 
-        steps = end_to_end_refresh(spark, args.raw_dir, args.warehouse_dir, args.export_dir, args.as_of)
-        rows = steps.collect()
+        steps, items = run_refresh(spark, args.raw_dir, args.warehouse_dir, args.export_dir, args.as_of)
+        rows, details = steps.collect(), items.collect()
         for r in rows:
             print(f"{r.step_order} {r.step}: {r.status} ({r.row_count})")
+            for i in details:
+                if i.step == r.step:
+                    print(f"    {i.item or 'reason'}: {i.reason or i.value}")
         return 0 if all(r.status == "ok" for r in rows) else 1
 
     if args.name not in available:

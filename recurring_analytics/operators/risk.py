@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.functions.dates import first_of_month, month_start, to_date_value
+from recurring_analytics.functions.numeric import exact_percent
 from recurring_analytics.functions.rules import risk_level
 
 def _active(subscriptions: DataFrame, as_of: dt.date) -> DataFrame:
@@ -194,6 +195,62 @@ def risk_segments_distinct(
     return score(features, **thresholds)
 
 
+def risk_backtest(
+    subscriptions: DataFrame, usage_events: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, **thresholds
+) -> DataFrame:
+    """Risk levels of every past month against the cancellations of the month after.
+
+    For each month whose following month was over by ``as_of``, the
+    subscriptions active on its last day get a risk level from what was known
+    then: an end after that day still lay ahead, tenure runs up to it, and usage
+    is that of the month and of the one before. All months are replayed in one
+    pass, one row per subscription and month of its life. The rate is exact to
+    two decimals.
+    """
+    day = dt.timedelta(days=1)
+    last_over = first_of_month(first_of_month(to_date_value(as_of) + day) - day)
+    last_judged = first_of_month(last_over - day)
+    first = month_start("start_date")
+    # Whatever its later status, a subscription was active in the months before the one it ended in.
+    until = F.when(F.col("status") == "Active", F.lit(last_judged)).otherwise(
+        F.least(F.add_months(month_start("end_date"), -1), F.when(F.col("end_date").isNotNull(), F.lit(last_judged)))
+    )
+    cancelled_in = F.when(F.col("status") == "Cancelled", month_start("end_date"))
+    lives = subscriptions.select(
+        "customer_id",
+        "start_date",
+        cancelled_in.alias("cancelled_in"),
+        F.explode(F.when(first <= until, F.sequence(first, until, F.expr("interval 1 month")))).alias("month_date"),
+    )
+    actions = (
+        usage_events.where(F.col("customer_id").isNotNull() & (F.col("event_date") < F.lit(last_over)))
+        .groupBy("customer_id", month_start("event_date").alias("month"))
+        .agg(F.sum("usage_count").cast("long").alias("actions"))
+    )
+    # A month's actions are the current ones of that month and the previous ones of the next.
+    usage = (
+        actions.select("customer_id", "actions", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"), "month")
+        .groupBy("customer_id", F.add_months("month", F.col("later")).alias("month_date"))
+        .agg(
+            F.max(F.when(F.col("later") == 0, F.col("actions"))).alias("current_usage"),
+            F.max(F.when(F.col("later") == 1, F.col("actions"))).alias("previous_usage"),
+        )
+    )
+    features = lives.join(usage, ["customer_id", "month_date"], "left").select(
+        "month_date",
+        F.datediff(F.last_day("month_date"), "start_date").alias("tenure_days"),
+        F.coalesce("current_usage", F.lit(0)).alias("current_usage"),
+        F.coalesce("previous_usage", F.lit(0)).alias("previous_usage"),
+        (F.col("cancelled_in") == F.add_months("month_date", 1)).alias("cancelled"),
+    )
+    return (
+        score(features, **thresholds)
+        .groupBy("month_date", "risk_level")
+        .agg(F.count(F.lit(1)).alias("subscriptions"), F.count_if("cancelled").alias("cancelled_next_month"))
+        .withColumn("cancel_rate_pct", exact_percent(F.col("cancelled_next_month"), F.col("subscriptions")))
+    )
+
+
 def risk_distribution(segments: DataFrame) -> DataFrame:
     """Rows per risk level, largest first (ties by level)."""
     return (

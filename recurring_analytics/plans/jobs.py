@@ -13,6 +13,7 @@ from recurring_analytics.operators import (
     cohorts,
     forecast,
     identifiers,
+    lifecycle,
     profiling,
     quality,
     reports,
@@ -305,6 +306,32 @@ def risk_distribution(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAUL
     return risk.risk_level_counts(t.subscriptions, t.usage_events, as_of=as_of)
 
 
+def risk_backtest(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Risk levels of every past month against the cancellations of the month after."""
+    t = Tables(spark, tables_dir)
+    return risk.risk_backtest(t.subscriptions, t.usage_events, as_of)
+
+
+# Lifecycle ----------------------------------------------------------------
+
+
+def subscription_survival(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Survival of subscriptions per plan and month of life."""
+    return lifecycle.subscription_survival(Tables(spark, tables_dir).subscriptions, as_of)
+
+
+def early_feature_churn(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Share of customers lost later, with and without early use of each feature."""
+    t = Tables(spark, tables_dir)
+    return lifecycle.early_feature_churn(t.subscriptions, t.usage_events, as_of)
+
+
+def segment_report(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Customers, lost customers and revenue per channel, country and industry."""
+    t = Tables(spark, tables_dir)
+    return lifecycle.segment_report(t.customers, t.subscriptions, t.invoices, as_of)
+
+
 # Data quality -------------------------------------------------------------
 
 

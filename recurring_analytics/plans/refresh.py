@@ -10,14 +10,14 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.plans import jobs
 from recurring_analytics.plans.marts import write_tables
 from recurring_analytics.plans.risk_job import run_risk_segmentation
-from recurring_analytics.sources.loader import full_refresh_load
+from recurring_analytics.sources.loader import load_tables
+from recurring_analytics.sources.warehouse import create_if_absent
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,9 @@ STEP_SCHEMA = T.StructType(
 )
 
 
+ITEM_SCHEMA = "step string, item string, value double, reason string"
+
+
 def end_to_end_refresh(
     spark: SparkSession,
     raw_dir: str,
@@ -43,22 +46,66 @@ def end_to_end_refresh(
     The forecast report is stored as the table ``forecast_report`` of the
     warehouse. The log has the rows per risk level and the reason of a failure.
     """
+    steps, _ = run_refresh(spark, raw_dir, warehouse_dir, export_dir, as_of)
+    return steps
+
+
+def refresh_report(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str,
+    export_dir: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Run the same steps and return what an operator wants to know of each.
+
+    One row per ``step`` and ``item``: rows loaded per table, or the ``reason``
+    why it was not loaded; rows per risk level; projected revenue per month. A
+    table that was never loaded counts as empty. A step that fails has one row
+    without an item, with the reason.
+    """
+    _, items = run_refresh(spark, raw_dir, warehouse_dir, export_dir, as_of, create_missing=True)
+    return items
+
+
+def run_refresh(
+    spark: SparkSession,
+    raw_dir: str,
+    warehouse_dir: str,
+    export_dir: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    create_missing: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Run the steps; return their outcomes and the items they report.
+
+    With ``create_missing``, tables that could not be loaded and have no earlier
+    copy are created empty, so that the later steps can run.
+    """
+    items: list[tuple[str, str | None, float | None, str | None]] = []
 
     def load() -> int:
-        report = full_refresh_load(spark, raw_dir, warehouse_dir)
-        total = report.agg(F.sum("rows_loaded")).first()[0]
-        return int(total or 0)
+        outcomes = load_tables(spark, raw_dir, warehouse_dir)
+        for name, outcome in outcomes.items():
+            items.append(("load", name, None if outcome.rows is None else float(outcome.rows), outcome.reason))
+            if create_missing and outcome.status != "loaded":
+                create_if_absent(spark, warehouse_dir, name)
+        return sum(outcome.rows or 0 for outcome in outcomes.values())
 
     def risk_step() -> int:
-        segments, counts = run_risk_segmentation(spark, warehouse_dir, export_dir, as_of)
+        _, counts = run_risk_segmentation(spark, warehouse_dir, export_dir, as_of)
         # At most one row per risk level.
-        for row in counts.collect():
+        levels = counts.collect()
+        for row in levels:
             log.info("risk level %s: %d rows", row.risk_level, row.customer_count)
-        return segments.count()
+            items.append(("risk", row.risk_level, float(row.customer_count), None))
+        return sum(row.customer_count for row in levels)
 
     def forecast_step() -> int:
-        report = {"forecast_report": jobs.forecast_report(spark, warehouse_dir, as_of)}
-        return int(write_tables(spark, report, warehouse_dir).first()["row_count"])
+        write_tables(spark, {"forecast_report": jobs.forecast_report(spark, warehouse_dir, as_of)}, warehouse_dir)
+        # One row per projected month.
+        months = spark.read.parquet(f"{warehouse_dir.rstrip('/')}/forecast_report").collect()
+        items.extend(("forecast", row.month, row.forecasted_mrr, None) for row in months)
+        return len(months)
 
     results = []
     failed = False
@@ -67,11 +114,13 @@ def end_to_end_refresh(
     ):
         if failed:
             results.append((name, order, "skipped", None))
+            items.append((name, None, None, "an earlier step failed"))
             continue
         try:
             results.append((name, order, "ok", step()))
-        except Exception:
+        except Exception as error:
             log.exception("step %s failed", name)
             failed = True
             results.append((name, order, "failed", None))
-    return spark.createDataFrame(results, STEP_SCHEMA)
+            items.append((name, None, None, str(error) or type(error).__name__))
+    return spark.createDataFrame(results, STEP_SCHEMA), spark.createDataFrame(items, ITEM_SCHEMA)

@@ -73,6 +73,13 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
 
 
+def create_if_absent(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """Store a declared table without rows unless the folder has that table."""
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, path) and not path_exists(spark, f"{path}.parquet"):
+        empty_table(spark, name).write.parquet(path)
+
+
 def read_table(
     spark: SparkSession,
     tables_dir: str,

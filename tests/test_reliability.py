@@ -29,7 +29,7 @@ def test_line_breaks_load_and_bad_numbers_are_logged(spark, tmp_path, caplog):
     # Made-up plans: one name with a line break, one price that is no number.
     (tmp_path / "subscription_plans.csv").write_text(HEADER + '1,"Two\nlines",Monthly,9.00,false\n2,Pro,Monthly,abc,true\n')
     with caplog.at_level(logging.WARNING):
-        assert load_table(spark, str(tmp_path), f"{tmp_path}/out", "subscription_plans") == ("loaded", 2)
+        assert load_table(spark, str(tmp_path), f"{tmp_path}/out", "subscription_plans") == ("loaded", 2, None)
     plans = {r.plan_id: r for r in read_table(spark, f"{tmp_path}/out", "subscription_plans").collect()}
     assert plans[1].plan_name == "Two\nlines" and plans[2].price is None
     assert "subscription_plans.price: 1 values" in caplog.text
@@ -44,7 +44,8 @@ def test_a_failed_load_keeps_the_earlier_table(spark, tmp_path):
     (parts / "part-0.csv").write_text(HEADER + "2,Pro,Monthly,9.00,false\n")
     # Deliberately damaged: not a gzip file.
     (parts / "part-1.csv.gz").write_bytes(b"not compressed")
-    assert load_table(spark, f"{tmp_path}/raw", f"{tmp_path}/out", "subscription_plans") == ("failed", None)
+    outcome = load_table(spark, f"{tmp_path}/raw", f"{tmp_path}/out", "subscription_plans")
+    assert outcome[:2] == ("failed", None) and outcome.reason
     assert [r.plan_id for r in read_table(spark, f"{tmp_path}/out", "subscription_plans").collect()] == [1]
 
 
