@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from recurring_analytics.llm import (
     decontamination,
+    fuzzy_fingerprints,
+    hard_negatives,
+    lexical_search,
     licenses,
     near_duplicates,
     packing,
@@ -98,13 +101,36 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
 
 
-def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five best matches of every 50th embedding among all others, in steps of 1/256."""
+def whole_vectors(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Embeddings in whole steps of 1/256, without those that hold nulls or are not finite."""
     finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    vectors = _table(spark, tables_dir, "embeddings").where(finite).select(
+    return _table(spark, tables_dir, "embeddings").where(finite).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double"))).alias("vector"),
+        *columns,
     )
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every 100th of the labelled vectors."""
+    return hard_negatives.mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match every benchmark item best, by their words."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
+
+
+def documents_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint as hexadecimal digits, and its group of near duplicates."""
+    groups = fuzzy_fingerprints.fingerprint_groups(_table(spark, tables_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every 50th embedding among all others, in steps of 1/256."""
+    vectors = whole_vectors(spark, tables_dir)
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
