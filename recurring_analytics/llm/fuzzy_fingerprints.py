@@ -2,17 +2,19 @@
 
 A fingerprint of 64 bits is cut into segments of 23, 23 and 18 bits. The binary
 Golay code has 4096 codewords of 23 bits, and every word lies within 3 bits of
-exactly one. A segment's keys are the codewords within 4 bits of it: one for
-a segment near a codeword, six for one far from all. Two segments that differ in
-one or two bits always have such a codeword in common, because the word half way
-between them lies within 3 bits of one.
+exactly one, its nearest. A segment is decoded to the codewords within 4 bits of
+it: one for a segment near a codeword, six for one far from all. Two segments that
+differ in one or two bits have such a codeword in common, because the word half
+way between them lies within 3 bits of one. If they differ in one bit, it can be
+the nearest one of either.
 
 Fingerprints that differ in 4 bits or fewer agree in one of these keys:
 
-* a codeword of the first and one of the second segment, if neither differs in
-  more than 2 bits;
-* otherwise one of those two has 3 errors or more and leaves at most one for the
-  others, so that one of them is equal and the other has a codeword in common.
+* one whole segment and a codeword of another, if a segment is equal: the other
+  two cannot both differ in more than 2 bits;
+* otherwise every segment differs, two of them in one bit each and the third in
+  2 at most. The key holds a codeword of each of the two, the nearest one for
+  either, and a third of the third segment's bits that is equal.
 
 Sharing a key only makes a pair worth comparing; a link needs the bits counted.
 Fingerprints that differ in one segment only are linked first, through one of
@@ -24,7 +26,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,8 @@ MOST_ERRORS = 4
 
 _SEED = 42
 _LENGTH, _CHECK_BITS, _GENERATOR = 23, 11, 0b101011100011
-_FIRST, _SECOND, _THIRD = (0, 23), (23, 23), (46, 18)
+#: Lowest bit and length of each segment.
+_SEGMENTS = (0, 23), (23, 23), (46, 18)
 #: Hashes whose bits are counted at a time.
 _COUNTED = 1 << 16
 
@@ -93,7 +96,7 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     """Components of distinct fingerprints: ``node`` and ``component``, without the components' smallest nodes."""
-    rests = distinct.select("fingerprint", F.explode(F.array(*(_without(s) for s in (_FIRST, _SECOND, _THIRD)))).alias("rest"))
+    rests = distinct.select("fingerprint", F.explode(F.array(*(_without(s) for s in range(3)))).alias("rest"))
     pivots = rests.groupBy("rest").agg(F.min("fingerprint").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = rests.join(pivots, "rest").select(F.col("fingerprint").alias("a"), "b").where(f"a <> b and {_LINKED}").distinct()
     known = connected_components(near)
@@ -116,13 +119,12 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
 _LINKED = f"bit_count(a ^ b) <= {MOST_ERRORS}"
 
 
-def _without(segment: tuple[int, int]) -> F.Column:
-    """The fingerprint with one segment cleared and marked by the number of that segment in its place."""
-    start, length = segment
-    mask = ((1 << length) - 1) << start
-    mark = (1, 2, 3)[(_FIRST, _SECOND, _THIRD).index(segment)] << start
-    signed = lambda x: x - (1 << 64) if x >> 63 else x
-    return F.col("fingerprint").bitwiseAND(F.lit(signed(~mask & ((1 << 64) - 1)))).bitwiseOR(F.lit(signed(mark)))
+def _without(segment: int) -> F.Column:
+    """The fingerprint with the number of one segment, from 1, in that segment's place."""
+    start, length = _SEGMENTS[segment]
+    signed = lambda x: F.lit(x - (1 << 64) if x >> 63 else x)
+    others = (1 << 64) - 1 - (((1 << length) - 1) << start)
+    return F.col("fingerprint").bitwiseAND(signed(others)).bitwiseOR(signed(segment + 1 << start))
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:
@@ -135,7 +137,7 @@ def _remainders(words: np.ndarray) -> np.ndarray:
 
 @functools.lru_cache(maxsize=1)
 def _errors() -> tuple[np.ndarray, np.ndarray]:
-    """For every remainder the patterns of up to 4 errors that leave it, six at most, and their number."""
+    """For every remainder the patterns of up to 4 errors that leave it, the smallest first, and their number."""
     patterns = np.array([sum(1 << bit for bit in bits) for n in range(5) for bits in combinations(range(_LENGTH), n)])
     remainder = _remainders(patterns)
     order = np.argsort(remainder, kind="stable")
@@ -147,7 +149,7 @@ def _errors() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _codewords(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the codewords within 4 bits of each segment, and which of the columns are in use."""
+    """Numbers of the codewords within 4 bits of each segment, the nearest first, and which of the columns are in use."""
     table, count = _errors()
     remainder = _remainders(segments)
     return (segments[:, None] ^ table[remainder]) >> _CHECK_BITS, np.arange(table.shape[1]) < count[remainder][:, None]
@@ -156,14 +158,27 @@ def _codewords(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def keys_of(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All keys of unsigned fingerprints: the place of each key's fingerprint in the array, and the keys."""
     cut = lambda start, length: (fingerprints >> np.uint64(start)).astype(np.int64) & ((1 << length) - 1)
-    exact = [cut(*segment) for segment in (_FIRST, _SECOND, _THIRD)]
-    (a, in_a), (b, in_b), (c, in_c) = fuzzy = [_codewords(segment) for segment in exact]
-    both = in_a[:, :, None] & in_b[:, None, :]
-    owners, keys = [np.nonzero(both)[0]], [(a[:, :, None] << 12 | b[:, None, :])[both]]
-    for kind, (same, close) in enumerate(((1, 2), (2, 1), (0, 2), (2, 0)), start=1):
-        numbers, used = fuzzy[close]
+    whole = [cut(*segment) for segment in _SEGMENTS]
+    decoded = [_codewords(segment) for segment in whole]
+    owners, keys = [], []
+
+    def add(used: np.ndarray, parts: np.ndarray) -> None:
+        # Each call makes keys of a kind of its own.
         owners.append(np.nonzero(used)[0])
-        keys.append((kind << 35 | exact[same][:, None] << 12 | numbers)[used])
+        keys.append((len(keys) << 35 | parts)[used])
+
+    for one, other in permutations(range(3), 2):
+        numbers, used = decoded[other]
+        add(used, whole[one][:, None] << 12 | numbers)
+    for one, other in combinations(range(3), 2):
+        (a, in_a), (b, in_b) = decoded[one], decoded[other]
+        used = in_a[:, :, None] & in_b[:, None, :]
+        used[:, 1:, 1:] = False
+        start, length = _SEGMENTS[3 - one - other]
+        step = -(-length // 3)
+        for at in range(0, length, step):
+            rest = cut(start + at, min(step, length - at))
+            add(used, rest[:, None, None] << 24 | a[:, :, None] << 12 | b[:, None, :])
     return np.concatenate(owners), np.concatenate(keys)
 
 
