@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurring_analytics.llm.components import connected_components
-from recurring_analytics.llm.storage import slices, stored
+from recurring_analytics.llm.storage import partitions, slices, stored
 
 #: Fingerprints link when they differ in this many bits or fewer; the keys are made for it.
 MOST_ERRORS = 4
@@ -99,17 +99,18 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     rests = distinct.select("fingerprint", F.explode(F.array(*(_without(s) for s in range(3)))).alias("rest"))
     pivots = rests.groupBy("rest").agg(F.min("fingerprint").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = rests.join(pivots, "rest").select(F.col("fingerprint").alias("a"), "b").where(f"a <> b and {_LINKED}").distinct()
-    known = connected_components(near)
+    known = connected_components(near).withColumnRenamed("node", "fingerprint")
     sizes = known.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    known = stored(known.join(sizes, "component").select(F.col("node").alias("fingerprint"), "component", "size"), "known-links")
-    label = F.coalesce("component", "fingerprint").alias("label")
-    labelled = distinct.join(known, "fingerprint", "left").select("fingerprint", label, F.coalesce("size", F.lit(0)).alias("size"))
-    keyed = labelled.mapInArrow(_with_keys, "key long, fingerprint long, label long, size long")
+    # Each component's smallest fingerprint belongs to it too.
+    own = known.select(F.col("component").alias("fingerprint"), "component").distinct()
+    keyed = lambda frame: frame.repartition(partitions(frame.sparkSession), "fingerprint").mapInArrow(_with_keys, "key long, fingerprint long, label long")
     # A key's largest component is compared with the others there, but not with itself.
-    largest = keyed.groupBy("key").agg(F.max(F.struct("size", "label")).alias("main"), F.min("label").alias("low"), F.max("label").alias("high"))
-    others = keyed.join(largest.where("low <> high"), "key").where("label <> main.label")
+    sized = keyed(known.unionByName(own).select("fingerprint", F.col("component").alias("label"))).join(sizes.withColumnRenamed("component", "label"), "label")
+    largest = sized.groupBy("key").agg(F.max(F.struct("size", "label"))["label"].alias("main"))
+    rows = keyed(distinct.join(known, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label")))
+    others = rows.join(largest, "key", "left").where("main is null or label <> main")
     pairs = others.select("key", F.col("fingerprint").alias("a"), F.col("label").alias("from")).join(
-        keyed.select("key", F.col("fingerprint").alias("b"), F.col("label").alias("to")), "key"
+        rows.select("key", F.col("fingerprint").alias("b"), F.col("label").alias("to")), "key"
     )
     between = pairs.where(f"from <> to and {_LINKED}").select(F.col("from").alias("a"), F.col("to").alias("b")).distinct()
     within = known.select(F.col("fingerprint").alias("a"), F.col("component").alias("b"))
