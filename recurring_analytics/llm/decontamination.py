@@ -2,8 +2,9 @@
 
 A passage is a window of consecutive item words. A document can only hold a
 window if it holds the window's rarest word, so the corpus is counted once for
-the words of the benchmark, every window is looked up by its rarest word alone,
-and only places where the whole window has room are compared word by word.
+the words of the benchmark, and every window is looked up by its rarest word alone.
+Where a document has that word, the whole window is compared at once, while the
+document's words are at hand, so that only true occurrences leave a task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from recurring_analytics.llm.storage import broadcast_if_small, stored
 from recurring_analytics.llm.words import words_of
 
+#: Windows broadcast at a time, measured as JSON; more of them take further passes over the documents.
+BLOCK_BYTES = 32 << 20
+
 
 def mark_contamination(
     docs: DataFrame,
@@ -47,37 +51,43 @@ def mark_contamination(
         .where("order = 1 and count is not null")
         .select("word", "at", "items", "words")
     )
-    keys = broadcast_if_small(stored(rarest, "rarest-words"))
-    places = (
-        docs.select(row.alias("row"), words.alias("all"))
-        .select("row", F.size("all").alias("n"), F.posexplode("all").alias("place", "word"))
-        .join(keys, "word")
-        .withColumn("start", F.col("place") - F.col("at"))
-        .where((F.col("start") >= 0) & (F.col("start") + F.size("words") <= F.col("n")))
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "words", "items")).alias("places"))
-    )
-    places = broadcast_if_small(stored(places, "places"))
-    names = "__row", "__places", "__words"
-    marked = docs.withColumn(names[0], row).join(places.toDF(*names[:2]), names[0], "left").withColumn(names[2], words)
-    found = F.filter(
-        F.coalesce(names[1], F.array().cast(places.schema["places"].dataType)),
-        lambda p: F.slice(F.col(names[2]), p["start"] + 1, F.size(p["words"])) == p["words"],
+    keys = stored(rarest, "rarest-words")
+    size = keys.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64("words"), F.lit(blocks))
+    hits = _occurrences(docs.select(row.alias("row"), words.alias("all")), keys.where(block == 0))
+    for number in range(1, blocks):
+        hits = hits.unionByName(_occurrences(docs.select(row.alias("row"), words.alias("all")), keys.where(block == number)))
+    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
+    names = "__row", "__hit", "__items"
+    by_row = (
+        hits.groupBy("row")
+        .agg(F.collect_set(F.struct("start", "length")).alias("places"), F.collect_set("items").alias("items"))
+        .select("row", F.size(covered).cast("long").alias("hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
     )
-    hit = F.array_distinct(
-        F.flatten(F.transform(names[1], lambda p: F.sequence(p["start"], p["start"] + F.size(p["words"]) - 1)))
-    )
-    ids = F.array_sort(F.array_distinct(F.flatten(F.transform(names[1], lambda p: p["items"]))))
+    found = broadcast_if_small(stored(by_row, "occurrences"))
+    # Words are counted before the join, so that it need not carry texts that nobody asks for.
+    counted = docs.withColumn(names[0], row).withColumn("n_words", F.size(words).cast("long"))
     return (
-        marked.withColumn(names[1], found)
-        .withColumn("n_words", F.size(names[2]).cast("long"))
-        .withColumn("n_hit", F.size(hit).cast("long"))
-        .withColumn("items", ids)
+        counted.join(found.toDF(*names), names[0], "left")
+        .withColumn("n_hit", F.coalesce(names[1], F.lit(0).cast("long")))
+        .withColumn("items", F.coalesce(names[2], F.array().cast("array<string>")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share).cast("decimal(9,6)") * F.col("n_words")))
         .drop(*names)
     )
 
 
+def _occurrences(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Where windows stand: row, first word, number of words and the items. ``keys`` is a block of bounded size."""
+    start = F.col("place") - F.col("at")
+    return (
+        texts.select("row", "all", F.posexplode("all").alias("place", "word"))
+        .join(F.broadcast(keys), "word")
+        .where(F.when(start >= 0, F.slice("all", start + 1, F.size("words")) == F.col("words")))
+        .select("row", start.alias("start"), F.size("words").alias("length"), "items")
+    )
+
+
 def _windows(items: DataFrame, window: int) -> DataFrame:
     """Distinct windows with the ids of their items."""
     size = F.size("words")

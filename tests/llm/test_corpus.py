@@ -80,6 +80,28 @@ def test_contamination_counts_words_inside_windows(spark):
     assert (rows[10**6].n_words, rows[10**6].contaminated) == (0, False)
 
 
+def test_contamination_in_several_passes(spark, monkeypatch):
+    items = [prose(20) for _ in range(30)]
+    texts = [f"{prose(9)} {item} {prose(k)}" for k, item in enumerate(items)] + [prose(50)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    mark = lambda: sorted(map(str, decontamination.mark_contamination(table(spark, texts), benchmark).collect()))
+    at_once = mark()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 20_000)
+    assert mark() == at_once and sum("contaminated=True" in row for row in at_once) == 30
+
+
+def test_stages_keep_columns_that_operators_use_themselves(spark):
+    shared = prose(60)
+    texts = [f"{prose(40)}\n{shared}", f"{prose(40)}\n{shared}", prose(20)]
+    names = "n_words", "items", "n_hit", "contaminated", "removed_words", "n_chars"
+    docs = spark.createDataFrame([(i, t, *("kept",) * 5, len(t)) for i, t in enumerate(texts)], ["doc_id", "text", *names])
+    cut = corpus_pipeline.remove_passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    rows = cut.orderBy("doc_id").collect()
+    assert [tuple(r)[2:7] for r in rows] == [("kept",) * 5] * 3
+    assert [r.n_chars for r in rows] == [len(r.text) for r in rows] and len(rows[1].text) < len(texts[1])
+
+
 def test_license_phrases_and_notices(spark):
     texts = [prose(20), "Released under the\nMIT License. mit-license", "licensed under cc by-nc 4.0", "É apache É license"]
     rows = {r.doc_id: r for r in licenses.scan_licenses(table(spark, texts)).collect()}
