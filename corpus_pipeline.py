@@ -17,20 +17,31 @@ from recurring_analytics.llm.queries import good_documents
 from recurring_analytics.llm.storage import stored
 
 
+def _with_plain_names(docs: DataFrame, change) -> DataFrame:
+    """Apply ``change`` while all columns but doc_id and text have names that no operator uses."""
+    plain = {c: c if c in ("doc_id", "text") else f"__column_{i}" for i, c in enumerate(docs.columns)}
+    changed = change(docs.withColumnsRenamed(plain))
+    return changed.select(*(F.col(new).alias(old) for old, new in plain.items()))
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that resemble those labelled as good and not toxic."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     model = quality.fit(docs, good_documents(labels))
-    return quality.weigh(docs, model).where("selected").select(*docs.columns)
+    return _with_plain_names(docs, lambda rows: quality.weigh(rows, model).where("selected"))
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document that had nothing else goes."""
-    cut = passages.remove_shared_passages(docs)
-    kept = cut.where("removed_words = 0 or length(trim(text)) > 0")
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return kept.select(*docs.columns)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        kept = passages.remove_shared_passages(rows).where("removed_words = 0 or length(trim(text)) > 0")
+        if "n_chars" not in docs.columns:
+            return kept
+        n_chars = rows.columns[docs.columns.index("n_chars")]
+        return kept.withColumn(n_chars, F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col(n_chars)))
+
+    return _with_plain_names(docs, cut)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +60,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return decontamination.mark_contamination(docs, items).where("not contaminated").select(*docs.columns)
+    return _with_plain_names(docs, lambda rows: decontamination.mark_contamination(rows, items).where("not contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
