@@ -56,24 +56,31 @@ def remove_shared_passages(
     origin = [F.col(f"first.{name}").alias(f"from_{name}") for name in ("row", "start", "end")]
     places = later.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end", "key", *origin))).alias("pieces"))
     repeats = stored(places.mapInArrow(_covering, "row long, start int, end int, key long, from_row long, from_start int, from_end int"), "repeats")
-    origins = repeats.select(F.col("from_row").alias("row"), "key", F.col("from_start").alias("start"), F.col("from_end").alias("end")).distinct()
-    concerned = broadcast_if_small(stored(repeats.select("row").union(origins.select("row")).distinct(), "rows"))
-    sources = stored(texts.join(concerned, "row", "left_semi").dropDuplicates(["row"]).select("row", "text"), "sources")
-    copies = sources.join(origins, "row").select(
-        "key", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start")).alias("copy")
-    )
-    cuts = repeats.join(copies, "key").groupBy("row").agg(F.collect_list(F.struct("start", "end", "copy")).alias("cuts"))
-    changed = stored(
-        sources.join(cuts, "row").mapInArrow(_without, "row long, new_text string, removed long").where("removed > 0"),
-        "changed",
-    )
-    out = docs.withColumn("__row", row).join(
-        broadcast_if_small(changed).toDF("__row", "__text", "__removed"), "__row", "left"
+    # Only the passages' own bytes are moved for the comparison, and only their places to the texts.
+    place = ["key", "row", "start", "end"]
+    own = repeats.select(*place)
+    origins = repeats.select("key", *(F.col(f"from_{name}").alias(name) for name in place[1:]))
+    wanted = own.union(origins).groupBy("row").agg(F.collect_set(F.struct("key", "start", "end")).alias("places"))
+    wanted = broadcast_if_small(stored(wanted, "places"))
+    part = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start"))
+    copies = (
+        texts.join(wanted, "row")
+        .select("row", "text", F.inline("places"))
+        .select(*place, F.regexp_replace(part.cast("string"), "\n+", "\n").alias("copy"))
+        .dropDuplicates(place)
     )
+    copies = stored(copies, "copies")
+    first = copies.select("key", *(F.col(name).alias(f"from_{name}") for name in place[1:]), F.col("copy").alias("from_copy"))
+    equal = repeats.join(copies, place).join(first, [c for c in first.columns if c != "from_copy"]).where("copy = from_copy")
+    cuts = broadcast_if_small(stored(equal.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("cuts")), "cuts"))
+    out = docs.withColumn("__row", row).join(cuts.toDF("__row", "__cuts"), "__row", "left")
+    changed = F.arrow_udf(_without, "text string, removed long")
+    # Texts that stay as they are never leave the JVM.
+    out = out.withColumn("__changed", changed(F.when(F.col("__cuts").isNotNull(), F.col(text_column).cast("string")), "__cuts"))
     return (
-        out.withColumn(text_column, F.coalesce("__text", F.col(text_column)))
-        .withColumn("removed_words", F.coalesce("__removed", F.lit(0)))
-        .drop("__row", "__text", "__removed")
+        out.withColumn(text_column, F.coalesce("__changed.text", F.col(text_column)))
+        .withColumn("removed_words", F.coalesce("__changed.removed", F.lit(0).cast("long")))
+        .drop("__row", "__cuts", "__changed")
     )
 
 
@@ -159,20 +166,16 @@ def cover(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
     return chosen + [best] * (best >= 0)
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, removed = [], []
-        for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()):
-            raw = text.encode("utf-8")
-            kept, gone = cut_out(raw, [(c["start"], c["end"]) for c in cuts if _same_lines(raw[c["start"] : c["end"]], c["copy"])])
-            texts.append(kept.decode("utf-8"))
-            removed.append(gone)
-        yield pa.record_batch({"row": batch.column("row"), "new_text": pa.array(texts, pa.string()), "removed": pa.array(removed, pa.int64())})
-
-
-def _same_lines(one: bytes, other: bytes) -> bool:
-    """Whether two passages are equal but for empty lines."""
-    return one == other or [*filter(None, one.split(b"\n"))] == [*filter(None, other.split(b"\n"))]
+def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    """The texts without the ranges to cut, and the words removed; null where there is nothing to cut."""
+    changed = []
+    for text, ranges in zip(texts.to_pylist(), cuts.to_pylist()):
+        if ranges is None or text is None:
+            changed.append(None)
+            continue
+        kept, gone = cut_out(text.encode("utf-8"), [(r["start"], r["end"]) for r in ranges])
+        changed.append({"text": kept.decode("utf-8"), "removed": gone})
+    return pa.array(changed, pa.struct([("text", pa.string()), ("removed", pa.int64())]))
 
 
 def cut_out(raw: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
