@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurring_analytics.llm.hashing import SPACE_SEPARATORS, ngram_hashes, text_bytes, words_in
-from recurring_analytics.llm.storage import slices, stored
+from recurring_analytics.llm.storage import SMALL_SLICE_BYTES, slices, stored
 
 #: Hash buckets of the models; bucket 0 counts documents, and the upper half is for pairs of words.
 BUCKETS = 1 << 19
@@ -102,7 +102,7 @@ def _weighed(docs: DataFrame, temperature: float, text_column: str, sums: dict[s
     schema = T.StructType([*rows.drop("__noise").schema.fields, *(T.StructField(name, T.DoubleType()) for name in names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
+        for batch in slices(batches, text_column, SMALL_SLICE_BYTES):
             doc, feature = features(batch.column(text_column))
             weights = [np.bincount(doc, ratios[feature], minlength=batch.num_rows) for ratios in sums.values()]
             uniform = ((batch.column("__noise").to_numpy().view(np.uint64) >> np.uint64(11)) + 0.5) / 2.0**53
@@ -153,7 +153,7 @@ def _counts(target: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), dtype=np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             doc, feature = features(batch.column("text"))
             inside = np.isin(batch.column("id").fill_null(-1).to_numpy(), target) & batch.column("id").is_valid().to_numpy(zero_copy_only=False)
             counts[0] += np.bincount(feature, minlength=BUCKETS)

@@ -14,6 +14,8 @@ from recurring_analytics.sources.warehouse import work_area
 
 #: Text handled at once inside a task. It bounds a Python worker's memory, and the arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+#: The same for steps that make many large arrays of each slice.
+SMALL_SLICE_BYTES = 1 << 18
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
