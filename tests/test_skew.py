@@ -8,6 +8,8 @@ small size, and the datasets are compared with their SQL statements.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from recurring_analytics.sources.warehouse import read_table
 from tests.compare import assert_same_rows, duckdb_rows
 
 DATASETS = (
-    "monthly_usage",
     "customer_usage_totals",
     "constraint_violations",
     "quarantine_bad_rows",
@@ -82,3 +83,15 @@ def test_exact_under_skew(spark, skewed_dir, split_skew, name):
     df = getattr(jobs, name)(spark, skewed_dir)
     columns, expected = duckdb_rows(skewed_dir, oracle_queries()[name])
     assert_same_rows([tuple(r) for r in df.collect()], expected, columns=columns)
+
+
+def test_monthly_usage_under_skew(spark, skewed_dir, split_skew):
+    events, actions = Counter(), {}
+    for r in read_table(spark, skewed_dir, "usage_events").collect():
+        key = r.customer_id, r.event_date and r.event_date.date().replace(day=1)
+        events[key] += 1
+        actions.setdefault(key, None)
+        if r.usage_count is not None:
+            actions[key] = (actions[key] or 0) + r.usage_count
+    found = [tuple(r) for r in jobs.monthly_usage(spark, skewed_dir).collect()]
+    assert_same_rows(found, [(*key, n, actions[key]) for key, n in events.items()])
