@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,11 @@ def partitions(spark: SparkSession) -> int:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes of text; a longer text stands alone."""
+    """The same rows in batches of about ``most`` bytes of text; a longer text stands alone.
+
+    After the last one the worker's free memory goes back to the system, since
+    Spark keeps idle workers for later tasks.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most
@@ -43,6 +48,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
         for start, end in zip(bounds, bounds[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return memory that this process has freed but still holds to the system."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function; others return memory by themselves.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def broadcast_if_small(frame: DataFrame, most: int = 32 << 20) -> DataFrame:
