@@ -17,6 +17,9 @@ import pyarrow as pa
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
+#: Bytes hashed at once.
+_BLOCK = 1 << 20
+
 SPACE_SEPARATORS = bytes([0x20, *range(0x09, 0x0E)])
 LINE_SEPARATORS = b"\n"
 
@@ -96,10 +99,19 @@ def run_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _summed(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Polynomial hash of each run of byte values, wherever it stands."""
-    powers, inverse = _powers(1 << max(20, int(len(values) - 1).bit_length()))
-    values *= powers[: len(values)]
-    hashes = np.add.reduceat(values, starts)
-    hashes *= inverse[starts]
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    ends = np.append(starts[1:], len(values))
+    first = 0
+    # In blocks, so that a worker keeps tables of powers for one block only.
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + _BLOCK, side="right")))
+        size = int(ends[last - 1] - begin)
+        powers, inverse = _powers(max(_BLOCK, 1 << (size - 1).bit_length()))
+        block, at = values[begin : begin + size], starts[first:last] - begin
+        block *= powers[:size]
+        hashes[first:last] = np.add.reduceat(block, at) * inverse[at]
+        first = last
     return mix(hashes)
 
 

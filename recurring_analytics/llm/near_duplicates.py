@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from recurring_analytics.llm.components import connected_components
 from recurring_analytics.llm.hashing import mix, ngram_hashes, word_hashes
-from recurring_analytics.llm.storage import partitions, slices, stored
+from recurring_analytics.llm.storage import partitions, releasing_memory, slices, stored
 
 #: Further pivots tried for tiles that the first one leaves apart, before comparing pair by pair.
 #: Each costs a pass over the links.
@@ -175,6 +175,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _filtered(column: str, test, percent: int):
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = [f"{c}_{side}" for side in "ab" for c in ("size", "shared", column)]
@@ -227,6 +228,7 @@ def _shingles_of(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _sets(words: int):
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             _, sizes, keys = _distinct_shingles(batch.column("text"), words)
@@ -240,8 +242,9 @@ def _sets(words: int):
 def _tokens_by_bucket(words: int, buckets: int):
     """Pack the shingles of many documents into one row per bucket of the hash space."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             tokens, sizes, keys = _distinct_shingles(batch.column("text"), words)
             # Exact copies within the slice are packed once.
             first = np.zeros(len(keys), dtype=bool)
@@ -285,6 +288,7 @@ def _column(table: pa.Table, name: str, kind) -> np.ndarray:
 def _shared_tokens(buckets: int):
     """Keep the tokens of a bucket that stand in two sets or more, packed by set."""
 
+    @releasing_memory
     def run(table: pa.Table) -> pa.Table:
         bucket = np.uint64(table.column("bucket")[0].as_py())
         keys, sizes, counts = (_column(table, *c) for c in (("keys", np.int64), ("sizes", np.int32), ("counts", np.int32)))
@@ -313,6 +317,7 @@ def _shared_tokens(buckets: int):
 def _candidate_sets(percent: int):
     """Gather each set's shared tokens; keep the sets that can have a partner, with their rarest tokens."""
 
+    @releasing_memory
     def run(table: pa.Table) -> pa.Table:
         keys, sizes, counts = (_column(table, *c) for c in (("keys", np.int64), ("sizes", np.int32), ("counts", np.int32)))
         tokens, frequency = _column(table, "tokens", np.uint64), _column(table, "frequencies", np.int32)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurring_analytics.llm.encoding import encoder
-from recurring_analytics.llm.storage import slices
+from recurring_analytics.llm.storage import releasing_memory, slices
 from recurring_analytics.llm.token_store import with_end
 
 _PIECES = pa.schema(
@@ -50,6 +50,7 @@ def pack_documents(
         raise ValueError("capacity must be a power of two")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text", 2 << 20):

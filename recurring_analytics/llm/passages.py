@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurring_analytics.llm.hashing import LINE_SEPARATORS, SPACE_SEPARATORS, mix, text_bytes, words_in
-from recurring_analytics.llm.storage import SMALL_SLICE_BYTES, broadcast_if_small, slices, stored
+from recurring_analytics.llm.storage import SMALL_SLICE_BYTES, broadcast_if_small, releasing_memory, slices, stored
 
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
@@ -87,6 +87,7 @@ def remove_shared_passages(
 def _pieces(least_words: int):
     """The shortest runs of lines with enough words, with a hash of their lines and their place in bytes."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SMALL_SLICE_BYTES):
             data, offsets = text_bytes(batch.column("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recurring_analytics.llm.hashing import SPACE_SEPARATORS, ngram_hashes, text_bytes, words_in
-from recurring_analytics.llm.storage import SMALL_SLICE_BYTES, slices, stored
+from recurring_analytics.llm.storage import SMALL_SLICE_BYTES, releasing_memory, slices, stored
 
 #: Hash buckets of the models; bucket 0 counts documents, and the upper half is for pairs of words.
 BUCKETS = 1 << 19
@@ -101,6 +101,7 @@ def _weighed(docs: DataFrame, temperature: float, text_column: str, sums: dict[s
     rows = docs.drop(*names).withColumn("__noise", F.xxhash64(F.col(text_column), F.lit(7)))
     schema = T.StructType([*rows.drop("__noise").schema.fields, *(T.StructField(name, T.DoubleType()) for name in names)])
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column, SMALL_SLICE_BYTES):
             doc, feature = features(batch.column(text_column))
@@ -151,6 +152,7 @@ def _repeats(hashes: np.ndarray, owner: np.ndarray, period: int) -> np.ndarray:
 def _counts(target: np.ndarray):
     """Document frequencies of all buckets in a partition, for the corpus and for the target."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in slices(batches, "text", SMALL_SLICE_BYTES):

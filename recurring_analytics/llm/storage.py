@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+import functools
+import inspect
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,7 @@ def partitions(spark: SparkSession) -> int:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes of text; a longer text stands alone.
-
-    After the last one the worker's free memory goes back to the system, since
-    Spark keeps idle workers for later tasks.
-    """
+    """The same rows in batches of about ``most`` bytes of text; a longer text stands alone."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most
@@ -48,7 +46,30 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
         for start, end in zip(bounds, bounds[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
-    release_memory()
+
+
+def releasing_memory(run: Callable) -> Callable:
+    """Have a function of Arrow data give a Python worker's free memory back when it has finished.
+
+    Spark keeps idle workers for later tasks, and what they hold adds up beside
+    the workers of later steps.
+    """
+    if inspect.isgeneratorfunction(run):
+
+        @functools.wraps(run)
+        def mapped(batches):
+            yield from run(batches)
+            release_memory()
+
+        return mapped
+
+    @functools.wraps(run)
+    def applied(table):
+        result = run(table)
+        release_memory()
+        return result
+
+    return applied
 
 
 def release_memory() -> None:
