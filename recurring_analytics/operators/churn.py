@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurring_analytics import DEFAULT_AS_OF
@@ -194,3 +194,31 @@ def unpaid_invoices(
             F.datediff(F.lit(as_of_d), F.col("invoice_date")).cast("int").alias("days_outstanding"),
         )
     )
+
+
+def payment_retries(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """How often the attempt after a failed payment succeeds, by the failed
+    attempt's number and the days waited.
+
+    An invoice's attempts are numbered by date, then id. ``days_waited`` is NULL
+    where no attempt followed. ``recovered_amount`` adds the invoice's amount for
+    each failure whose next attempt was exactly 'Paid'.
+    """
+    attempts = payments.where("invoice_id is not null and payment_date is not null").dropDuplicates(["payment_id"])
+    in_order = Window.partitionBy("invoice_id").orderBy("payment_date", "payment_id")
+    failures = attempts.select(
+        "invoice_id",
+        "payment_status",
+        F.row_number().over(in_order).alias("failed_attempt"),
+        F.datediff(F.lead("payment_date").over(in_order), "payment_date").alias("days_waited"),
+        F.coalesce(F.lead("payment_status").over(in_order) == "Paid", F.lit(False)).alias("recovered"),
+    ).where("payment_status = 'Failed'")
+    amounts = _distinct_invoices(invoices.select("invoice_id", "amount"))
+    counted = failures.join(amounts, "invoice_id", "left").groupBy("failed_attempt", "days_waited").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_if("recovered").alias("paid"),
+        F.coalesce(F.sum(F.when(F.col("recovered"), F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("recovered_amount"),
+    )
+    return counted.select(
+        "failed_attempt", "days_waited", "failures", "paid", exact_percent(F.col("paid"), F.col("failures")).alias("paid_pct"), "recovered_amount"
+    )

@@ -9,25 +9,30 @@ flat line (slope 0).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recurring_analytics.functions.dates import day_ordinal
+from recurring_analytics import DEFAULT_AS_OF
+from recurring_analytics.functions.dates import day_ordinal, first_of_month, month_start, next_month_start, to_date_value
 from recurring_analytics.functions.numeric import round_half_even
+from recurring_analytics.operators.revenue import cancelled, mrr_bridge, revenue_changes
 
 HORIZON = 6
 
 
-def _points(bridge: DataFrame) -> DataFrame:
+def _points(bridge: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return bridge.where(F.col("total_mrr").isNotNull()).select(
+        *by,
         "month_date",
         day_ordinal("month_date").cast("double").alias("x"),
         F.col("total_mrr").cast("double").alias("y"),
     )
 
 
-def _fit(points: DataFrame, x: str = "x") -> DataFrame:
-    fit = points.agg(
+def _fit(points: DataFrame, x: str = "x", by: tuple[str, ...] = ()) -> DataFrame:
+    fit = points.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_months"),
         F.avg(x).alias("mean_x"),
         F.avg("y").alias("mean_y"),
@@ -53,10 +58,14 @@ def mrr_forecast(bridge: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
     Rounded to cents with ties to even; no floor at zero.
     """
-    fit = _fit(_points(bridge))
+    return _predicted(_fit(_points(bridge)), horizon)
+
+
+def _predicted(fit: DataFrame, horizon: int, by: tuple[str, ...] = ()) -> DataFrame:
     steps = fit.where(F.lit(horizon > 0)).select("*", F.explode(F.sequence(F.lit(1), F.lit(max(horizon, 1)))).alias("step"))
     month = F.add_months("last_month", F.col("step"))
     return steps.select(
+        *by,
         month.alias("month_date"),
         day_ordinal(month).alias("date_ordinal"),
         round_half_even(
@@ -65,6 +74,63 @@ def mrr_forecast(bridge: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def forecast_backtest(
+    invoices: DataFrame, subscriptions: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, horizon: int = HORIZON
+) -> DataFrame:
+    """What ``mrr_forecast`` would have said at the end of each past month, and what came.
+
+    A forecast made on a day knows the invoices dated up to it and the endings
+    that had happened by then. It is compared with the bridge of ``as_of`` in
+    months that were over by then. ``error_pct`` is relative to the size of the
+    actual MRR, and NULL where that is 0.
+
+    All bridges come from one table of changes per month, each with the month
+    from whose end on it was known, so the work does not grow with the number of
+    past forecasts but for this table, which has months for rows.
+    """
+    this_month = first_of_month(to_date_value(as_of))
+    last_made = this_month - dt.timedelta(days=1)
+    revenue = (
+        revenue_changes(invoices, subscriptions, last_made)
+        .groupBy("month_date")
+        .agg(F.sum("mrr_change").alias("change"))
+        .withColumn("known", F.col("month_date"))
+    )
+    billed = (
+        invoices.where(F.col("invoice_date") <= F.lit(last_made))
+        .groupBy("subscription_id", month_start("invoice_date").alias("billed_in"))
+        .agg(F.sum("amount").alias("billed"))
+    )
+    churn = (
+        cancelled(subscriptions)
+        .join(billed, "subscription_id")
+        .groupBy(next_month_start("end_date").alias("month_date"), F.greatest(month_start("end_date"), "billed_in").alias("known"))
+        .agg((-F.sum("billed")).alias("change"))
+    )
+    changes = revenue.unionByName(churn)
+    last_known = F.lit(last_made.replace(day=1))
+    # A month without invoices or endings has a forecast too, so each change is repeated for every later month.
+    bridges = (
+        changes.where(F.col("known") <= last_known)
+        .withColumn("made_on", F.explode(F.sequence("known", last_known, F.expr("interval 1 month"))))
+        .groupBy(F.last_day("made_on").alias("made_on"), "month_date")
+        .agg(F.sum("change").alias("change"))
+    )
+    running = Window.partitionBy("made_on").orderBy("month_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = bridges.select("made_on", "month_date", F.sum("change").over(running).alias("total_mrr"))
+    by = ("made_on",)
+    forecasts = _predicted(_fit(_points(totals, by), by=by), horizon, by).where(F.col("month_date") < F.lit(this_month))
+    actual = mrr_bridge(invoices, subscriptions, as_of).select("month_date", F.col("total_mrr").alias("actual_mrr"))
+    actual_value = F.col("actual_mrr").cast("double")
+    return forecasts.join(actual, "month_date").select(
+        "made_on",
+        "month_date",
+        "forecasted_mrr",
+        "actual_mrr",
+        F.when(actual_value != 0, 100 * (F.col("forecasted_mrr") - actual_value) / F.abs(actual_value)).alias("error_pct"),
+    )
+
+
 def mrr_forecast_by_index(bridge: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast on series positions 0..n-1, predicting positions n..n+horizon-1 unrounded."""
     # The bridge has one row per month, so one ordered window is cheap.

@@ -16,6 +16,7 @@ from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.functions.dates import to_date_value
 from recurring_analytics.functions.numeric import exact_percent
 from recurring_analytics.operators.revenue import customer_monthly_revenue
+from recurring_analytics.operators.staging import subscriptions_censored
 
 #: Length of a month of a subscription's life, in days.
 LIFE_MONTH = 30
@@ -125,6 +126,44 @@ def early_feature_churn(
     )
 
 
+def plan_moves(subscriptions: DataFrame, plans: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """How customers move between plans, one row per pair of plans.
+
+    Every subscription but a customer's first is a move, made from the earlier
+    one that ended last (a running one ends last of all). It is a return if that
+    one had ended before, a switch if it ended on the day of the new start, and
+    an addition if it went on. Ends after ``as_of`` are not yet known.
+    ``monthly_price_change`` compares list prices, annual ones by the month, and
+    is NULL where a price is unknown.
+    """
+    day = to_date_value(as_of)
+    started = subscriptions_censored(subscriptions, day).where(F.col("customer_id").isNotNull() & (F.col("start_date") <= F.lit(day)))
+    in_order = Window.partitionBy("customer_id").orderBy("start_date", "subscription_id")
+    ended = F.struct(F.col("end_date").isNull().alias("running"), "end_date", "start_date", "subscription_id", "plan_id")
+    left = F.max(ended).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    moves = started.select("start_date", F.col("plan_id").alias("to_plan_id"), left.alias("left")).where("left is not null")
+    pairs = moves.groupBy(F.col("left.plan_id").alias("from_plan_id"), "to_plan_id").agg(
+        F.count_if(F.col("left.end_date") < F.col("start_date")).alias("returns"),
+        F.count_if(F.col("left.end_date") == F.col("start_date")).alias("switches"),
+        F.count_if(F.col("left.running") | (F.col("left.end_date") > F.col("start_date"))).alias("additions"),
+    )
+    # Prices of a year are whole cents, so that only the difference is rounded.
+    yearly = F.when(F.col("billing_cycle") == "Annual", F.col("price")).otherwise(F.col("price") * 12)
+    price = lambda side: plans.select(F.col("plan_id").alias(f"{side}_plan_id"), yearly.alias(f"{side}_price"))
+    return (
+        pairs.join(price("from"), "from_plan_id", "left")
+        .join(price("to"), "to_plan_id", "left")
+        .select(
+            "from_plan_id",
+            "to_plan_id",
+            "returns",
+            "switches",
+            "additions",
+            F.round((F.col("to_price") - F.col("from_price")) / 12, 2).cast("decimal(12,2)").alias("monthly_price_change"),
+        )
+    )
+
+
 def _segment(c: str) -> Column:
     return F.regexp_replace(F.trim(F.lower(c)), "[ _-]+", "_")
 

@@ -87,7 +87,15 @@ def _revenue_movements(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _cancelled(subscriptions: DataFrame) -> DataFrame:
+def revenue_changes(
+    invoices: DataFrame, subscriptions: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """The movement ledger's revenue rows, without churn."""
+    return _revenue_movements(customer_monthly_revenue(invoices, subscriptions, as_of))
+
+
+def cancelled(subscriptions: DataFrame) -> DataFrame:
+    """Subscriptions that were cancelled and have an end date."""
     return subscriptions.where(
         (F.col("status") == F.lit("Cancelled")) & F.col("end_date").isNotNull()
     ).select("subscription_id", "customer_id", "end_date")
@@ -107,7 +115,7 @@ def mrr_movements(
     monthly = customer_monthly_revenue(invoices, subscriptions, as_of)
     revenue = _revenue_movements(monthly)
     churn = (
-        _cancelled(subscriptions)
+        cancelled(subscriptions)
         .join(invoices.select("subscription_id", "amount"), "subscription_id")
         .select(
             next_month_start("end_date").alias("month_date"),
@@ -186,7 +194,7 @@ def mrr_bridge(
         F.sum("amount").alias("billed"), F.count(F.lit(1)).alias("n_invoices")
     )
     churn = (
-        _cancelled(subscriptions)
+        cancelled(subscriptions)
         .join(lifetime, "subscription_id")
         .select(next_month_start("end_date").alias("month_date"), (-F.col("billed")).alias("churn"))
     )
@@ -212,7 +220,7 @@ def mrr_bridge_last_invoice_churn(
         F.max_by("billed", "invoice_date").alias("last_billed")
     )
     churn = (
-        _cancelled(subscriptions)
+        cancelled(subscriptions)
         .join(last, "subscription_id")
         .where(F.col("last_billed").isNotNull())
         .select(

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recurring_analytics import DEFAULT_AS_OF
 from recurring_analytics.functions.dates import to_date_value
 
 OPEN_END_SENTINEL = dt.date(2099, 12, 31)
@@ -51,6 +52,42 @@ def subscriptions_censored(subscriptions: DataFrame, cutoff: dt.date | str) -> D
     )
 
 
+def clean_usage_events(usage_events: DataFrame, customers: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Repaired usage events without copies, and the rejected rows with a ``reason``.
+
+    A customer id is repaired to the known id that equals it, or to the only one
+    that does so in lower case. Feature names are lower-cased and trimmed, with
+    one underscore for each run of spaces. Rejected rows keep their values: those
+    of unknown customers and those without a possible date, which are none,
+    1970-01-01 and those after ``as_of``. Cleaning the result again changes nothing.
+    """
+    known = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy(F.lower("customer_id").alias("_folded"))
+        .agg(F.collect_set("customer_id").alias("_ids"))
+    )
+    customer = F.when(F.array_contains("_ids", F.col("customer_id")), F.col("customer_id")).when(F.size("_ids") == 1, F.col("_ids")[0])
+    happened = F.to_date("event_date")
+    reason = (
+        F.when(F.col("_customer").isNull(), "unknown customer")
+        .when(happened.isNull(), "no date")
+        .when(happened == F.lit(dt.date(1970, 1, 1)), "date not set")
+        .when(happened > F.lit(to_date_value(as_of)), "future date")
+    )
+    marked = (
+        usage_events.join(known, F.lower(usage_events["customer_id"]) == known["_folded"], "left")
+        .withColumn("_customer", customer)
+        .withColumn("reason", reason)
+    )
+    clean = marked.where("reason is null").select(
+        F.col("_customer").alias("customer_id"),
+        F.regexp_replace(F.trim(F.lower("feature_name")), " +", "_").alias("feature_name"),
+        "event_date",
+        "usage_count",
+    )
+    return clean.distinct(), marked.where("reason is not null").select(*usage_events.columns, "reason")
+
+
 def normalized_label(c: F.Column) -> F.Column:
     """Case- and separator-insensitive form of a label: lower-cased, with
     underscores and hyphens as spaces, runs of spaces collapsed and the ends

@@ -332,6 +332,35 @@ def segment_report(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_A
     return lifecycle.segment_report(t.customers, t.subscriptions, t.invoices, as_of)
 
 
+def plan_moves(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Returns, switches and additional subscriptions per pair of plans."""
+    t = Tables(spark, tables_dir)
+    return lifecycle.plan_moves(t.subscriptions, t.subscription_plans, as_of)
+
+
+def customer_overview(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Subscriptions, revenue, unpaid bills, use and open tickets per customer."""
+    return reports.customer_overview(Tables(spark, tables_dir), as_of)
+
+
+def payment_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success of the attempt after a failed payment, by its number and the days waited."""
+    t = Tables(spark, tables_dir)
+    return churn.payment_retries(t.payments, t.invoices)
+
+
+def recognized_revenue(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue billed, earned and still owed as service per month."""
+    t = Tables(spark, tables_dir)
+    return billing.recognized_revenue(t.invoices, t.subscriptions, t.subscription_plans, as_of)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Forecasts of past month-ends against the MRR that came."""
+    t = Tables(spark, tables_dir)
+    return forecast.forecast_backtest(t.invoices, t.subscriptions, as_of)
+
+
 # Data quality -------------------------------------------------------------
 
 
