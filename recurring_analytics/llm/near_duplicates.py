@@ -17,8 +17,8 @@ The join compares only documents that can be similar enough:
    width follows the set size, and then intersects the sorted arrays.
 
 So a group of thousands of near copies costs about one comparison each, and no
-link between different groups is lost. Shingles are 64-bit hashes, with
-56 bits or more of them kept: only a collision of hashes could change a result.
+link between different groups is lost. Shingles are hashes of 48 bits or more,
+growing with the data: only a collision of hashes could change a result.
 """
 
 from __future__ import annotations
@@ -32,12 +32,15 @@ from pyspark.sql import functions as F
 
 from recurring_analytics.llm.components import connected_components
 from recurring_analytics.llm.hashing import mix, ngram_hashes, word_hashes
-from recurring_analytics.llm.storage import partitions, releasing_memory, slices, stored
+from recurring_analytics.llm.storage import releasing_memory, slices, stored
 
 #: Further pivots tried for tiles that the first one leaves apart, before comparing pair by pair.
 #: Each costs a pass over the links.
 PIVOT_ROUNDS = 1
 
+#: Shingles, repeats included, that one group of a shuffle holds on average.
+BUCKET_SHINGLES = 1 << 20
+
 _LOW = np.uint64((1 << 48) - 1)
 
 
@@ -58,7 +61,8 @@ def near_duplicate_groups(
         raise ValueError("percent must lie in 1..100 and words must be positive")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     members = stored(texts.mapInArrow(_sets(words), "id long, size long, key long"), "members")
-    groups = _linked_sets(texts.select("text"), percent, words)
+    shingles = members.agg(F.sum("size")).first()[0] or 0
+    groups = _linked_sets(texts.select("text"), percent, words, buckets=min(shingles // BUCKET_SHINGLES + 1, 1 << 24))
     named = members.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
@@ -71,10 +75,11 @@ def near_duplicate_groups(
     )
 
 
-def _linked_sets(texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """Components of the graph whose nodes are the keys of distinct sets."""
-    spark = texts.sparkSession
-    buckets = min(2 * partitions(spark), 1 << 16)
+def _linked_sets(texts: DataFrame, percent: int, words: int, buckets: int) -> DataFrame:
+    """Components of the graph whose nodes are the keys of distinct sets.
+
+    Shingles are counted, and then gathered by set, in so many groups.
+    """
     packed = "bucket int, keys binary, sizes binary, counts binary, tokens binary"
     shared = (
         texts.mapInArrow(_tokens_by_bucket(words, buckets), packed)
@@ -251,13 +256,18 @@ def _tokens_by_bucket(words: int, buckets: int):
             first[np.unique(keys, return_index=True)[1]] = True
             first &= sizes > 0
             tokens, keys, sizes = tokens[np.repeat(first, sizes)], keys[first], sizes[first]
-            bucket = ((tokens >> np.uint64(48)) * np.uint64(buckets) >> np.uint64(16)).astype(np.uint16)
+            bucket = ((tokens >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(_number_type(buckets))
             order = np.argsort(bucket, kind="stable")
             yield _packed(bucket[order], np.repeat(np.arange(len(keys)), sizes)[order], keys, sizes, tokens[order] & _LOW)
 
     return run
 
 
+def _number_type(buckets: int) -> type:
+    """Numbers of 16 bits are sorted much faster."""
+    return np.uint16 if buckets <= 1 << 16 else np.uint32
+
+
 def _packed(bucket, owner, keys, sizes, tokens, frequencies=None) -> pa.RecordBatch:
     """One row per bucket from tokens ordered by bucket and owner; 6 bytes a token, or 8 with frequencies."""
     change = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])])) if len(bucket) else np.zeros(0, int)
@@ -290,7 +300,7 @@ def _shared_tokens(buckets: int):
 
     @releasing_memory
     def run(table: pa.Table) -> pa.Table:
-        bucket = np.uint64(table.column("bucket")[0].as_py())
+        high_bits = mix(np.array([table.column("bucket")[0].as_py()], dtype=np.uint64)) & ~_LOW
         keys, sizes, counts = (_column(table, *c) for c in (("keys", np.int64), ("sizes", np.int32), ("counts", np.int32)))
         raw = _column(table, "tokens", np.uint8).reshape(-1, 6)
         tokens = np.zeros((len(raw), 8), dtype=np.uint8)
@@ -306,8 +316,8 @@ def _shared_tokens(buckets: int):
         frequency = np.diff(np.append(starts, len(tokens)))
         frequency = np.repeat(frequency, frequency)
         keep = frequency > 1
-        tokens, owner, frequency = tokens[keep] | (bucket << np.uint64(48)), owner[keep], frequency[keep]
-        goal = (keys[owner].view(np.uint64) % np.uint64(buckets)).astype(np.uint16)
+        tokens, owner, frequency = tokens[keep] | high_bits, owner[keep], frequency[keep]
+        goal = (keys[owner].view(np.uint64) % np.uint64(buckets)).astype(_number_type(buckets))
         order = np.lexsort((owner, goal))
         return pa.Table.from_batches([_packed(goal[order], owner[order], keys, sizes, tokens[order], frequency[order])])
 

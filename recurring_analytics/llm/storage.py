@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import ctypes
 import functools
 import inspect
@@ -19,6 +20,8 @@ from recurring_analytics.sources.warehouse import work_area
 SLICE_BYTES = 1 << 20
 #: The same for steps that make many large arrays of each slice.
 SMALL_SLICE_BYTES = 1 << 18
+#: Bytes of an Arrow batch between the JVM and a Python worker while a table is stored.
+BATCH_BYTES = 4 << 20
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -28,10 +31,23 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     the steps before.
     """
     path = work_area(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    with _small_batches(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound Arrow batches by bytes. Spark's own limits allow 64 MB of text at once, held on both sides of the pipe."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
