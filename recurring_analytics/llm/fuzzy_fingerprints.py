@@ -17,9 +17,9 @@ Fingerprints that differ in 4 bits or fewer agree in one of these keys:
   either, and a third of the third segment's bits that is equal.
 
 Sharing a key only makes a pair worth comparing; a link needs the bits counted.
-Fingerprints that differ in one segment only are linked first, through one of
-them for each common rest, so that a large group of near copies becomes one
-component before its members are compared with others.
+Every fingerprint is first compared with one other for each of its keys, so that
+a large group of near copies becomes one component, or nearly so. Only
+fingerprints of different components are then compared in pairs.
 """
 
 from __future__ import annotations
@@ -96,36 +96,31 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     """Components of distinct fingerprints: ``node`` and ``component``, without the components' smallest nodes."""
-    rests = distinct.select("fingerprint", F.explode(F.array(*(_without(s) for s in range(3)))).alias("rest"))
-    pivots = rests.groupBy("rest").agg(F.min("fingerprint").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = rests.join(pivots, "rest").select(F.col("fingerprint").alias("a"), "b").where(f"a <> b and {_LINKED}").distinct()
-    known = connected_components(near).withColumnRenamed("node", "fingerprint")
-    sizes = known.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    # Each component's smallest fingerprint belongs to it too.
-    own = known.select(F.col("component").alias("fingerprint"), "component").distinct()
-    keyed = lambda frame: frame.repartition(partitions(frame.sparkSession), "fingerprint").mapInArrow(_with_keys, "key long, fingerprint long, label long")
-    # A key's largest component is compared with the others there, but not with itself.
-    sized = keyed(known.unionByName(own).select("fingerprint", F.col("component").alias("label"))).join(sizes.withColumnRenamed("component", "label"), "label")
-    largest = sized.groupBy("key").agg(F.max(F.struct("size", "label"))["label"].alias("main"))
-    rows = keyed(distinct.join(known, "fingerprint", "left").select("fingerprint", F.coalesce("component", "fingerprint").alias("label")))
-    others = rows.join(largest, "key", "left").where("main is null or label <> main")
-    pairs = others.select("key", F.col("fingerprint").alias("a"), F.col("label").alias("from")).join(
-        rows.select("key", F.col("fingerprint").alias("b"), F.col("label").alias("to")), "key"
+    shared = stored(_shared_keys(distinct), "shared-keys")
+    near = shared.select(F.col("fingerprint").alias("a"), F.col("first").alias("b")).where(f"a <> b and {_LINKED}").distinct()
+    known = connected_components(near)
+    labels = known.withColumnRenamed("node", "fingerprint")
+    rows = shared.join(labels, "fingerprint", "left").select("key", "fingerprint", F.coalesce("component", "fingerprint").alias("label"))
+    # A key's most frequent component is compared with the others there, but not with itself.
+    counts = rows.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counts.groupBy("key").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    mixed_rows = stored(rows.join(mixed, "key").select("key", "fingerprint", "label", "main"), "mixed-keys")
+    pairs = mixed_rows.where("label <> main").select("key", F.col("fingerprint").alias("a"), F.col("label").alias("from")).join(
+        mixed_rows.select("key", F.col("fingerprint").alias("b"), F.col("label").alias("to")), "key"
     )
     between = pairs.where(f"from <> to and {_LINKED}").select(F.col("from").alias("a"), F.col("to").alias("b")).distinct()
-    within = known.select(F.col("fingerprint").alias("a"), F.col("component").alias("b"))
-    return connected_components(within.unionByName(between))
+    return connected_components(known.toDF("a", "b").unionByName(between))
 
 
-_LINKED = f"bit_count(a ^ b) <= {MOST_ERRORS}"
+def _shared_keys(distinct: DataFrame) -> DataFrame:
+    """The keys that several fingerprints have: a row for each of them, with the key's ``first`` (smallest) fingerprint."""
+    keyed = distinct.repartition(partitions(distinct.sparkSession), "fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
+    first = keyed.groupBy("key").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")).where("first < last")
+    # Spark takes the keys for as few as the fingerprints; without the hint it may broadcast them all.
+    return keyed.join(first.drop("last").hint("merge"), "key")
 
 
-def _without(segment: int) -> F.Column:
-    """The fingerprint with the number of one segment, from 1, in that segment's place."""
-    start, length = _SEGMENTS[segment]
-    signed = lambda x: F.lit(x - (1 << 64) if x >> 63 else x)
-    others = (1 << 64) - 1 - (((1 << length) - 1) << start)
-    return F.col("fingerprint").bitwiseAND(signed(others)).bitwiseOR(signed(segment + 1 << start))
+_LINKED = f"bit_count(a ^ b) <= {MOST_ERRORS}"
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:

@@ -14,8 +14,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from recurring_analytics.llm import fuzzy_fingerprints, hard_negatives, lexical_search, queries
+from recurring_analytics.llm.components import connected_components
+from recurring_analytics.llm.storage import stored
 
 VECTORS = "vec_id long, label int, vector array<long>, score string, cell string"
 
@@ -172,6 +175,33 @@ def test_chains_and_dense_groups_of_fingerprints(spark):
     assert {r.node: r.component for r in linked.collect()} == {a: b for a, b in expected.items() if a != b}
 
 
+def test_fingerprint_keys_are_never_broadcast(spark):
+    # A fingerprint has over a hundred keys, which Spark estimates to be as small as the fingerprint itself.
+    distinct = stored(spark.range(20_000).select(F.xxhash64("id").alias("fingerprint")), "fingerprints")
+    setting = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8m")
+    try:
+        assert fuzzy_fingerprints.linked_fingerprints(distinct).count() == 0
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_links_of_a_dense_group_grow_with_its_size(spark, monkeypatch):
+    rng = random.Random(9)
+    centre, counts = rng.getrandbits(63), []
+    prints = {centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 3))) for _ in range(1500)}
+
+    def counted(edges):
+        counts.append(edges.count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(fuzzy_fingerprints, "connected_components", counted)
+    linked = fuzzy_fingerprints.linked_fingerprints(spark.createDataFrame([(x,) for x in prints], "fingerprint long"))
+    assert {(r.node, r.component) for r in linked.collect()} == {(x, min(prints)) for x in prints - {min(prints)}}
+    assert counts[-1] < 2 * len(prints)
+
+
 def test_queries_over_the_sample_tables(spark, data_dir):
     folder = f"{data_dir}/odd"
     documents = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
