@@ -18,8 +18,9 @@ Fingerprints that differ in 4 bits or fewer agree in one of these keys:
 
 Sharing a key only makes a pair worth comparing; a link needs the bits counted.
 Every fingerprint is first compared with one other for each of its keys, so that
-a large group of near copies becomes one component, or nearly so. Only
-fingerprints of different components are then compared in pairs.
+a large group of near copies becomes one component, or nearly so. That settles
+the keys that only two fingerprints share. For the rest, only fingerprints of
+different components are then compared in pairs.
 """
 
 from __future__ import annotations
@@ -96,30 +97,27 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     """Components of distinct fingerprints: ``node`` and ``component``, without the components' smallest nodes."""
-    shared = stored(_shared_keys(distinct), "shared-keys")
-    near = shared.select(F.col("fingerprint").alias("a"), F.col("first").alias("b")).where(f"a <> b and {_LINKED}").distinct()
-    known = connected_components(near)
+    keyed = distinct.repartition(partitions(distinct.sparkSession), "fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
+    ends = F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last"), F.count(F.lit(1)).alias("n")
+    shared = stored(keyed.groupBy("key").agg(*ends).where("first < last"), "shared-keys")
+    # The first and last fingerprint are all there is to compare for a key of two. Only larger groups need their members.
+    # Spark takes the keys for as few as the fingerprints; without the hint it may broadcast them all.
+    members = stored(keyed.join(shared.where("n > 2").select("key", "first").hint("merge"), "key"), "key-members")
+    near = shared.select("first", "last").unionByName(members.select("first", F.col("fingerprint").alias("last"))).toDF("a", "b")
+    known = connected_components(near.where(f"a <> b and {_LINKED}").distinct())
     labels = known.withColumnRenamed("node", "fingerprint")
-    rows = shared.join(labels, "fingerprint", "left").select("key", "fingerprint", F.coalesce("component", "fingerprint").alias("label"))
+    rows = members.join(labels, "fingerprint", "left").select("key", "fingerprint", F.coalesce("component", "fingerprint").alias("label"))
     # A key's most frequent component is compared with the others there, but not with itself.
     counts = rows.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
     mixed = counts.groupBy("key").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    mixed_rows = stored(rows.join(mixed, "key").select("key", "fingerprint", "label", "main"), "mixed-keys")
-    pairs = mixed_rows.where("label <> main").select("key", F.col("fingerprint").alias("a"), F.col("label").alias("from")).join(
-        mixed_rows.select("key", F.col("fingerprint").alias("b"), F.col("label").alias("to")), "key"
+    others = stored(rows.join(mixed, "key").where("label <> main").select("key", "fingerprint", "label"), "other-members")
+    pairs = others.select("key", F.col("fingerprint").alias("a"), F.col("label").alias("from")).join(
+        rows.select("key", F.col("fingerprint").alias("b"), F.col("label").alias("to")), "key"
     )
     between = pairs.where(f"from <> to and {_LINKED}").select(F.col("from").alias("a"), F.col("to").alias("b")).distinct()
     return connected_components(known.toDF("a", "b").unionByName(between))
 
 
-def _shared_keys(distinct: DataFrame) -> DataFrame:
-    """The keys that several fingerprints have: a row for each of them, with the key's ``first`` (smallest) fingerprint."""
-    keyed = distinct.repartition(partitions(distinct.sparkSession), "fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
-    first = keyed.groupBy("key").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last")).where("first < last")
-    # Spark takes the keys for as few as the fingerprints; without the hint it may broadcast them all.
-    return keyed.join(first.drop("last").hint("merge"), "key")
-
-
 _LINKED = f"bit_count(a ^ b) <= {MOST_ERRORS}"
 
 

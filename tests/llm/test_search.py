@@ -202,6 +202,23 @@ def test_links_of_a_dense_group_grow_with_its_size(spark, monkeypatch):
     assert counts[-1] < 2 * len(prints)
 
 
+def test_keys_of_two_fingerprints_take_one_row(spark, monkeypatch):
+    rng = random.Random(10)
+    pairs = [(x, x ^ sum(1 << b for b in rng.sample(range(63), 3 + i % 4))) for i, x in enumerate(rng.getrandbits(63) for _ in range(200))]
+    prints, rows = [x for pair in pairs for x in pair], []
+
+    def counted(frame, purpose):
+        table = stored(frame, purpose)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(fuzzy_fingerprints, "stored", counted)
+    linked = fuzzy_fingerprints.linked_fingerprints(spark.createDataFrame([(x,) for x in prints], "fingerprint long"))
+    assert {(r.node, r.component) for r in linked.collect()} == {(max(p), min(p)) for p in pairs if (p[0] ^ p[1]).bit_count() <= 4}
+    keys = Counter(fuzzy_fingerprints.keys_of(np.array(prints, dtype=np.uint64))[1].tolist())
+    assert sum(rows) == sum(n > 1 for n in keys.values())
+
+
 def test_queries_over_the_sample_tables(spark, data_dir):
     folder = f"{data_dir}/odd"
     documents = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
